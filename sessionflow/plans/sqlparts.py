@@ -106,3 +106,35 @@ dec AS (
          et_v AS event_type, ts_numeric
   FROM cls WHERE outcome = 'accepted'
 )"""
+
+
+def duck_feed_cte(source: str = "session_feed") -> str:
+    """DuckDB statement of feed decoding (``fd``: every message, ``snap``: readable ones)."""
+    ev_type = """'[{"timestamp":"BIGINT","userId":"VARCHAR","eventType":"VARCHAR"}]'"""
+    return f"""
+fm AS (
+  SELECT partition, "offset", {duck_ms('"timestamp"')} AS emitted_ms, value, try(decode(value)) AS txt
+  FROM {source}
+),
+fj AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                  AND json_type(txt, '$.events') = 'ARRAY'
+                  AND json_type(txt, '$.lastEventTimestamp') IN ('BIGINT', 'UBIGINT')
+                  AND json_type(txt, '$.status') = 'VARCHAR' AND json_type(txt, '$.id') = 'VARCHAR'
+             THEN txt END AS j
+  FROM fm
+),
+fd AS (
+  SELECT partition, "offset", emitted_ms, value, j IS NOT NULL AS readable,
+         json_extract_string(j, '$.id') AS session_id, json_extract_string(j, '$.status') AS status,
+         CAST(json_extract_string(j, '$.lastEventTimestamp') AS BIGINT) AS last_event_ms,
+         from_json(json_extract(j, '$.events'), {ev_type}) AS events
+  FROM fj
+),
+snap AS (
+  SELECT partition, "offset", emitted_ms, value, session_id, status, last_event_ms, events,
+         CAST(len(events) AS INTEGER) AS event_count, events[1].userId AS user_id,
+         events[1].timestamp AS first_event_ms,
+         CAST(len(list_filter(events, lambda e: e.eventType = 'BUTTON_CLICK')) AS INTEGER) AS click_count
+  FROM fd WHERE readable
+)"""
