@@ -138,3 +138,49 @@ snap AS (
          CAST(len(list_filter(events, lambda e: e.eventType = 'BUTTON_CLICK')) AS INTEGER) AS click_count
   FROM fd WHERE readable
 )"""
+
+
+def duck_tick_cte(source: str, order: str = "seq", gap_ms: int = 1_800_000, flush_ms: int = 60_000) -> str:
+    """DuckDB statement of the tick rule's closed form over ``source``.
+
+    ``source`` must have user_id, arrival_ms, ts_ms (filled) and the ``order``
+    columns. Gives ``tk`` (per event: a0, kf, kc, klast, is_new, session_no,
+    position, sess_last) and ``tsess`` (per session).
+    """
+    w = f"PARTITION BY user_id ORDER BY arrival_ms, {order}"
+    return f"""
+t0 AS (
+  SELECT *, min(arrival_ms) OVER (PARTITION BY user_id) AS a0,
+         max(ts_ms) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi,
+         max(ts_ms) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi_before
+  FROM {source}
+),
+t1 AS (
+  SELECT *, CAST(floor((arrival_ms - a0) / {flush_ms}.0) AS BIGINT) + 1 AS kf FROM t0
+),
+t2 AS (
+  SELECT *, greatest(kf, CAST(ceil((hi + {gap_ms} - a0) / {flush_ms}.0) AS BIGINT)) AS kc FROM t1
+),
+t3 AS (
+  SELECT *, (lag(kc) OVER ({w}) IS NULL OR kf > lag(kc) OVER ({w})) AS is_new,
+         CASE WHEN lead(kf) OVER ({w}) IS NULL THEN kc ELSE least(kc, lead(kf) OVER ({w}) - 1) END AS klast
+  FROM t2
+),
+tk AS (
+  SELECT *, CAST(sum(CAST(is_new AS INTEGER)) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER)
+              AS session_no
+  FROM t3
+),
+tk2 AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id, session_no ORDER BY arrival_ms, {order}) AS INTEGER) AS position,
+         max(ts_ms) OVER (PARTITION BY user_id, session_no ORDER BY arrival_ms, {order}
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sess_last
+  FROM tk
+),
+tsess AS (
+  SELECT user_id, session_no, any_value(a0) AS a0, min(kf) AS kf, max(kc) AS kc, CAST(count(*) AS INTEGER) AS event_count,
+         max(ts_ms) AS last_event_ms, min(arrival_ms) AS first_arrival_ms, max(arrival_ms) AS last_arrival_ms,
+         arg_max(ts_ms, struct_pack(a := arrival_ms, o := {order})) AS latest_arrival_ts_ms,
+         min(struct_pack(a := arrival_ms, o := {order})) AS first_ev
+  FROM tk2 GROUP BY user_id, session_no
+)"""
