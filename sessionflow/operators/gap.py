@@ -39,33 +39,49 @@ def with_event_time(events: DataFrame, ts: str = "ts_ms", arrival: str = "arriva
     return events.withColumn(ts, F.coalesce(F.col(ts), F.col(arrival)))
 
 
-def gap_buckets(
+def bucket_partials(
     events: DataFrame,
     gap_ms: int = GAP_MS,
     key: str = "user_id",
     ts: str = "ts_ms",
     order: Sequence[str] = ("seq",),
 ) -> DataFrame:
-    """Per (visitor, bucket) summaries numbered into sessions.
+    """Per (visitor, bucket) aggregates of events.
 
-    Columns: key, ``bucket``, ``min_ts``, ``max_ts``, ``n``, ``clicks``,
-    ``first`` (least (ts, *order) struct), ``session_no``.
+    Columns: key, ``bucket``, ``min_ts``, ``max_ts``, ``n``, ``clicks`` and
+    ``first`` (least (ts, *order) struct). Partials of disjoint event sets
+    combine with ``combine_partials``.
     """
     if gap_ms <= 0:
         raise ValueError("gap_ms must be positive")
     has_type = "event_type" in events.columns
     first = F.struct(F.col(ts).alias("ts"), *[F.col(c) for c in order])
-    buckets = (
+    return (
         events.where(F.col(key).isNotNull())
         .groupBy(F.col(key), floor_div(F.col(ts), gap_ms).alias("bucket"))
         .agg(
             F.min(ts).alias("min_ts"),
             F.max(ts).alias("max_ts"),
             F.count(F.lit(1)).alias("n"),
-            (F.count_if(F.col("event_type") == CLICK) if has_type else F.lit(0)).alias("clicks"),
+            (F.count_if(F.col("event_type") == CLICK) if has_type else F.lit(0).cast("long")).alias("clicks"),
             F.min(first).alias("first"),
         )
     )
+
+
+def combine_partials(partials: DataFrame, key: str = "user_id") -> DataFrame:
+    """Merge bucket partials computed over disjoint sets of events."""
+    return partials.groupBy(key, "bucket").agg(
+        F.min("min_ts").alias("min_ts"),
+        F.max("max_ts").alias("max_ts"),
+        F.sum("n").alias("n"),
+        F.sum("clicks").alias("clicks"),
+        F.min("first").alias("first"),
+    )
+
+
+def number_buckets(buckets: DataFrame, gap_ms: int = GAP_MS, key: str = "user_id") -> DataFrame:
+    """Number a visitor's bucket rows into sessions (adds ``session_no``)."""
     w = Window.partitionBy(key).orderBy("bucket")
     prev_max = F.lag("max_ts").over(w)
     is_new = (prev_max.isNull() | (F.col("min_ts") - prev_max >= gap_ms)).cast("int")
@@ -74,6 +90,17 @@ def gap_buckets(
     ).drop("_new")
 
 
+def gap_buckets(
+    events: DataFrame,
+    gap_ms: int = GAP_MS,
+    key: str = "user_id",
+    ts: str = "ts_ms",
+    order: Sequence[str] = ("seq",),
+) -> DataFrame:
+    """Per (visitor, bucket) summaries numbered into sessions."""
+    return number_buckets(bucket_partials(events, gap_ms, key, ts, order), gap_ms, key)
+
+
 def sessions_from_buckets(buckets: DataFrame, key: str = "user_id") -> DataFrame:
     """One row per session from numbered bucket rows."""
     return buckets.groupBy(key, "session_no").agg(
@@ -85,6 +112,20 @@ def sessions_from_buckets(buckets: DataFrame, key: str = "user_id") -> DataFrame
     )
 
 
+def session_rows(sessions: DataFrame, key: str = "user_id", order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Final session columns, with the id derived from the first event."""
+    first_parts = [F.col("first").getField(c) for c in ("ts", *order)]
+    return sessions.select(
+        key,
+        "session_no",
+        "start_ms",
+        "last_event_ms",
+        "event_count",
+        "click_count",
+        stable_id(F.lit("gap"), F.col(key), *first_parts).alias("session_id"),
+    )
+
+
 def gap_sessions(
     events: DataFrame,
     gap_ms: int = GAP_MS,
@@ -98,17 +139,7 @@ def gap_sessions(
     last_event_ms, event_count, click_count, session_id. ``order`` breaks ties
     between equal event times and seeds the session id.
     """
-    sessions = sessions_from_buckets(gap_buckets(events, gap_ms, key, ts, order), key)
-    first_parts = [F.col("first").getField(c) for c in ("ts", *order)]
-    return sessions.select(
-        key,
-        "session_no",
-        "start_ms",
-        "last_event_ms",
-        "event_count",
-        "click_count",
-        stable_id(F.lit("gap"), F.col(key), *first_parts).alias("session_id"),
-    )
+    return session_rows(sessions_from_buckets(gap_buckets(events, gap_ms, key, ts, order), key), key, order)
 
 
 def assign_gap_sessions(
