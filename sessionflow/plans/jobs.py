@@ -17,6 +17,7 @@ from sessionflow.functions.ids import stable_id
 from sessionflow.functions.timeunits import utc_date
 from sessionflow.functions.wire import event_json, session_message
 from sessionflow.operators import decode, feed, gap, tick
+from sessionflow.plans.visitors import publish_messages
 from sessionflow.sources import store
 from sessionflow.sources.tables import read_messages, read_table
 
@@ -264,3 +265,13 @@ def incremental_gap_sessions(spark: SparkSession, base_dir: str, store_dir: str
     for d in dates:
         add_gap_run(spark, target, ev.where(day == F.lit(d)), d)
     return spark.read.parquet(f"{target}/sessions").drop("shard")
+
+
+def publish_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the event archive as keyed JSON messages to a topic folder.
+
+    Returns the published messages read back from the folder.
+    """
+    target = f"{out_dir or run_dir(spark, 'publish_events')}/raw_topic"
+    publish_messages(spark, base_dir).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
