@@ -159,3 +159,374 @@ def stream_closed_sessions(spark: SparkSession, base_dir: str, legs: int = 3) ->
         "last_event_ms",
         "events",
     )
+
+
+# The sessionizer over the raw topic ---------------------------------------------------
+
+RAW_ORDER = ("arrival_ms", "partition", "offset")
+
+
+def _raw_stream(spark: SparkSession, src: str) -> DataFrame:
+    return _stream(spark, src, MESSAGE_SCHEMA).withColumn("arrival_ms", message_ms(F.col("timestamp")))
+
+
+def _decoded_for_sessions(classified: DataFrame) -> DataFrame:
+    """Accepted events ready for the sessionizer; the end marker passes with a null key."""
+    marker = replay.is_end_marker(classified, "user_id")
+    keep = classified.where((F.col("outcome") == decode.ACCEPTED) | marker)
+    return keep.select(
+        F.when(~marker, F.col("user_id")).alias("user_id"),
+        "partition",
+        "offset",
+        "arrival_ms",
+        "ts_ms",
+        event_json(F.col("ts_ms"), F.col("user_id"), F.col("event_type")).alias("event_json"),
+        stable_id(F.lit("tick"), F.col("user_id"), F.col("arrival_ms"), F.col("partition"), F.col("offset")).alias(
+            "candidate_id"
+        ),
+        F.timestamp_millis(F.col("arrival_ms")).alias("arrival_ts"),
+    ).withWatermark("arrival_ts", "1 millisecond").drop("arrival_ts")
+
+
+def _quarantine_stream(classified: DataFrame) -> DataFrame:
+    marker = replay.is_end_marker(classified, "user_id")
+    return decode.quarantine_rows(classified.where(~marker))
+
+
+def _feed_rows(emissions: DataFrame) -> DataFrame:
+    from sessionflow.functions.wire import session_message
+
+    return emissions.select(
+        "session_id",
+        "user_id",
+        "tick_ms",
+        "status",
+        "event_count",
+        "last_event_ms",
+        session_message(F.col("events"), F.col("last_event_ms"), F.col("status"), F.col("session_id")).alias("value"),
+    )
+
+
+def sessionizer_queries(spark: SparkSession, messages: DataFrame, root: str, emit: str = "all") -> list[StreamingQuery]:
+    """Start the sessionizer on a stream of raw messages.
+
+    Two queries share the source: one quarantines rejected messages, one
+    decodes, keeps per-visitor session state and the tick phase, and writes
+    every emission with its JSON message to the feed folder. Both checkpoint
+    their source offsets (and the state) under ``root``.
+    """
+    use_rocksdb(spark)
+    classified = decode.classify_messages(messages)
+    quarantine = _file_sink(_quarantine_stream(classified), root, "quarantine")
+    emissions = _sessionize(_decoded_for_sessions(classified), ("partition", "offset"), emit, True)
+    feed_q = _file_sink(_feed_rows(emissions), root, "feed")
+    return [quarantine, feed_q]
+
+
+def _raw_replay(spark: SparkSession, base_dir: str, job: str, legs: int) -> str:
+    root = run_dir(spark, job)
+    replay_legs(
+        spark, read_messages(spark, base_dir), RAW_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp",
+        lambda src: sessionizer_queries(spark, _raw_stream(spark, src), root), legs=legs,
+    )
+    return root
+
+
+def sessionize_stream(spark: SparkSession, base_dir: str, legs: int = 1) -> DataFrame:
+    """The project's job: raw topic in, minute snapshots and CLOSED rows out."""
+    root = _raw_replay(spark, base_dir, "sessionize_stream", legs)
+    return spark.read.parquet(f"{root}/feed")
+
+
+def sessionize_restart(spark: SparkSession, base_dir: str, legs: int = 4) -> DataFrame:
+    """The sessionizer stopped after several batches and resumed from its checkpoint.
+
+    Rows a restart publishes again are removed by (visitor, tick).
+    """
+    root = _raw_replay(spark, base_dir, "sessionize_restart", legs)
+    return spark.read.parquet(f"{root}/feed").dropDuplicates(["user_id", "tick_ms"])
+
+
+def stream_publish(spark: SparkSession, base_dir: str, legs: int = 2) -> DataFrame:
+    """Publish the sessionizer's emissions as unkeyed JSON messages.
+
+    The feed folder is an exactly-once file sink of (null key, value)
+    messages plus the tick; the result is its distinct messages decoded.
+    """
+    root = _raw_replay(spark, base_dir, "stream_publish", legs)
+    msgs = spark.read.parquet(f"{root}/feed").select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "tick_ms"
+    )
+    parsed = feed.parse_feed(msgs.withColumn("timestamp", F.timestamp_millis(F.col("tick_ms"))).withColumn(
+        "partition", F.lit(0)).withColumn("offset", F.lit(0).cast("long")))
+    return parsed.where(F.col("readable")).select(
+        "user_id", "tick_ms", "status", "event_count", "last_event_ms", F.col("value").cast("string").alias("value")
+    ).dropDuplicates(["value"])
+
+
+# Ingest, validation and archive ----------------------------------------------------------
+
+
+def stream_ingest(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
+    """Read the raw topic as a stream with the source's fixed schema, exactly once."""
+    root = run_dir(spark, "stream_ingest")
+
+    def start(src: str):
+        m = _raw_stream(spark, src)
+        out = m.where(~replay.is_end_marker(m, "user_id")).select(
+            "partition", "offset", F.col("key").cast("string").alias("key"), "value", "arrival_ms"
+        )
+        return [_file_sink(out, root, "messages")]
+
+    replay_legs(spark, read_messages(spark, base_dir), RAW_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp",
+                start, legs=legs, end_marker=False)
+    return spark.read.parquet(f"{root}/messages")
+
+
+def _validation_queries(spark: SparkSession, src: str, root: str, partition_by_date: bool) -> list[StreamingQuery]:
+    classified = decode.classify_messages(_raw_stream(spark, src))
+    events = classified.where(F.col("outcome") == decode.ACCEPTED).select(*decode.EVENT_COLUMNS)
+    quarantine = _file_sink(_quarantine_stream(classified), root, "quarantine")
+    if partition_by_date:
+        archive = (
+            events.withColumn("arrival_date", F.to_date(F.timestamp_millis("arrival_ms")))
+            .writeStream.format("parquet")
+            .partitionBy("arrival_date")
+            .option("checkpointLocation", f"{root}/checkpoints/archive")
+            .trigger(availableNow=True)
+            .start(f"{root}/archive")
+        )
+    else:
+        archive = _file_sink(events, root, "events")
+    return [quarantine, archive]
+
+
+def stream_validate(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
+    """Validate the raw topic as it streams: typed events on, rejects quarantined."""
+    root = run_dir(spark, "stream_validate")
+    replay_legs(spark, read_messages(spark, base_dir), RAW_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp",
+                lambda src: _validation_queries(spark, src, root, False), legs=legs, end_marker=False)
+    return spark.read.parquet(f"{root}/events")
+
+
+def archive_events(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
+    """Ingest job: validated events appended to an archive partitioned by arrival date."""
+    root = run_dir(spark, "archive_events")
+    replay_legs(spark, read_messages(spark, base_dir), RAW_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp",
+                lambda src: _validation_queries(spark, src, root, True), legs=legs, end_marker=False)
+    return spark.read.parquet(f"{root}/archive").select(*decode.EVENT_COLUMNS, "arrival_date")
+
+
+# Gap sessions as a stream ----------------------------------------------------------------
+
+
+def stream_gap_sessions(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
+    """Gap sessions kept up to date from the archive streamed in arrival order.
+
+    Each micro-batch is folded into the stored session table with
+    ``plans.jobs.add_gap_run`` under its batch id, so a replayed batch
+    replaces its own partials and late events re-number only their visitor.
+    """
+    from sessionflow.plans.jobs import add_gap_run
+
+    root = run_dir(spark, "stream_gap_sessions")
+    store_dir = f"{root}/store"
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        rows = gap.with_event_time(batch.where(F.col("user_id").isNotNull()))
+        if not rows.isEmpty():
+            add_gap_run(batch.sparkSession, store_dir, rows, batch_id)
+
+    def start(src: str):
+        q = (
+            _stream(spark, src, VISITOR_EVENT_SCHEMA)
+            .writeStream.foreachBatch(fold)
+            .option("checkpointLocation", f"{root}/checkpoints/gap")
+            .trigger(availableNow=True)
+            .start()
+        )
+        return [q]
+
+    replay_legs(spark, read_visitor_events(spark, base_dir), ("arrival_ms", "seq"), root, VISITOR_EVENT_SCHEMA,
+                "user_id", "arrival_ms", start, legs=legs, end_marker=False)
+    return spark.read.parquet(f"{store_dir}/sessions").drop("shard")
+
+
+def stream_watermarked_gap_sessions(
+    spark: SparkSession, base_dir: str, gap_ms: int = GAP_MS, wait: str = "10 minutes", legs: int = 2
+) -> DataFrame:
+    """Gap sessions on event time with a bounded wait for late events.
+
+    ``session_window`` with a gap one millisecond under the limit (an exact
+    30-minute pause splits); finished sessions only, in append mode; events
+    behind the watermark are dropped, which is the trade this job makes.
+    """
+    root = run_dir(spark, "stream_watermarked_gap_sessions")
+
+    def start(src: str):
+        s = _stream(spark, src, VISITOR_EVENT_SCHEMA)
+        ts = F.coalesce(F.col("ts_ms"), F.col("arrival_ms"))
+        ev = s.select(
+            "user_id", ts.alias("ts_ms"), F.timestamp_millis(ts).alias("event_ts")
+        ).withWatermark("event_ts", wait)
+        out = ev.groupBy("user_id", F.session_window("event_ts", f"{gap_ms - 1} milliseconds").alias("w")).agg(
+            F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("last_event_ms"), F.count(F.lit(1)).alias("event_count")
+        ).where(F.col("user_id").isNotNull()).drop("w")
+        return [_file_sink(out, root, "sessions")]
+
+    table = read_visitor_events(spark, base_dir)
+    replay_legs(spark, table, ("arrival_ms", "seq"), root, VISITOR_EVENT_SCHEMA, "user_id", "arrival_ms",
+                start, legs=legs)
+    return spark.read.parquet(f"{root}/sessions")
+
+
+def stream_live_clock_feed(
+    spark: SparkSession, base_dir: str, gap_ms: int = 3_000, flush_ms: int = 1_000, run_s: int = 20
+) -> DataFrame:
+    """The live feed on the processing-time clock, run for ``run_s`` seconds.
+
+    Arrival is when the job reads a message and ticks fire by wall clock, so
+    the output depends on timing; short limits let a run show both OPEN
+    snapshots and closes.
+    """
+    import time
+
+    use_rocksdb(spark)
+    root = run_dir(spark, "stream_live_clock_feed")
+    src = f"{root}/input"
+    for piece in replay.stage_pieces(read_visitor_events(spark, base_dir), src, ("arrival_ms", "seq"), 4):
+        replay.release(spark, piece, src, ("arrival_ms", "seq"))
+    s = _stream(spark, src, VISITOR_EVENT_SCHEMA)
+    ev = s.select(
+        "user_id",
+        "seq",
+        "arrival_ms",
+        F.coalesce(F.col("ts_ms"), F.col("arrival_ms")).alias("ts_ms"),
+        event_json(F.coalesce(F.col("ts_ms"), F.col("arrival_ms")), F.col("user_id"), F.col("event_type")).alias(
+            "event_json"
+        ),
+        stable_id(F.lit("live"), F.col("user_id"), F.col("seq")).alias("candidate_id"),
+    )
+    out = ev.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=TickSessionizer(order=("seq",), gap_ms=gap_ms, flush_ms=flush_ms, with_events=False, live=True),
+        outputStructType=EMISSION,
+        outputMode="Append",
+        timeMode="ProcessingTime",
+    )
+    q = (
+        out.writeStream.format("parquet")
+        .option("checkpointLocation", f"{root}/checkpoints/feed")
+        .trigger(processingTime="500 milliseconds")
+        .start(f"{root}/feed")
+    )
+    time.sleep(run_s)
+    q.stop()
+    return spark.read.schema(EMISSION).parquet(f"{root}/feed").drop("events", "first_arrival_ms")
+
+
+# Feed consumers as streams -----------------------------------------------------------------
+
+FEED_ORDER = ("arrival_ms", "partition", "offset")
+
+
+def _feed_stream(spark: SparkSession, src: str) -> DataFrame:
+    return feed.parse_feed(_stream(spark, src, MESSAGE_SCHEMA))
+
+
+def _replay_feed(spark: SparkSession, base_dir: str, root: str, start, legs: int, end_marker: bool = False) -> None:
+    table = read_messages(spark, base_dir, "session_feed")
+    replay_legs(spark, table, FEED_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp", start, legs=legs,
+                end_marker=end_marker)
+
+
+def stream_feed_dedupe(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
+    """Drop redelivered feed copies as they stream in; seen bodies live in state."""
+    use_rocksdb(spark)
+    root = run_dir(spark, "stream_feed_dedupe")
+
+    def start(src: str):
+        p = _feed_stream(spark, src).where(F.col("digest").isNotNull())
+        ok = F.col("readable")
+        out = p.dropDuplicates(["digest"]).select(
+            "partition",
+            "offset",
+            "emitted_ms",
+            F.when(ok, F.col("session_id")).alias("session_id"),
+            F.when(ok, F.col("status")).alias("status"),
+            F.when(ok, F.col("event_count")).alias("event_count"),
+        )
+        return [_file_sink(out, root, "dedupe")]
+
+    _replay_feed(spark, base_dir, root, start, legs)
+    return spark.read.parquet(f"{root}/dedupe")
+
+
+def stream_session_upsert(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
+    """Upsert each micro-batch of the feed into the session table by session id.
+
+    The merge is the idempotent maximum of ``plans.jobs.merge_feed_day``, so
+    a batch replayed after a failure changes nothing.
+    """
+    from sessionflow.plans.jobs import merge_feed_day
+
+    root = run_dir(spark, "stream_session_upsert")
+    table = f"{root}/sessions"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            merge_feed_day(batch.sparkSession, table, batch)
+
+    def start(src: str):
+        q = (
+            _stream(spark, src, MESSAGE_SCHEMA)
+            .writeStream.foreachBatch(merge)
+            .option("checkpointLocation", f"{root}/checkpoints/upsert")
+            .trigger(availableNow=True)
+            .start()
+        )
+        return [q]
+
+    _replay_feed(spark, base_dir, root, start, legs)
+    return spark.read.parquet(table).select(
+        "session_id", "user_id", "status", "event_count", "first_event_ms", "last_event_ms", "emitted_ms"
+    )
+
+
+def live_open_sessions_by_minute(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
+    """Per minute of the feed: sessions reported open, closed, and messages.
+
+    A streaming aggregation per minute keeps the sets of session ids seen
+    OPEN and CLOSED (bounded by the sessions of one minute); each batch
+    rewrites the result table with the updated minutes.
+    """
+    use_rocksdb(spark)
+    root = run_dir(spark, "live_open_sessions_by_minute")
+    table = f"{root}/minutes"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    def start(src: str):
+        p = _feed_stream(spark, src).where(F.col("readable"))
+        agg = p.groupBy(floor_to(F.col("emitted_ms"), MINUTE_MS).alias("minute_start")).agg(
+            F.collect_set(F.when(F.col("status") == "OPEN", F.col("session_id"))).alias("o"),
+            F.collect_set(F.when(F.col("status") == "CLOSED", F.col("session_id"))).alias("c"),
+            F.count(F.lit(1)).alias("messages"),
+        )
+        out = agg.select(
+            "minute_start",
+            F.size("o").cast("long").alias("open_sessions"),
+            F.size("c").cast("long").alias("closed_sessions"),
+            "messages",
+        )
+        q = (
+            out.writeStream.outputMode("complete")
+            .foreachBatch(write)
+            .option("checkpointLocation", f"{root}/checkpoints/minutes")
+            .trigger(availableNow=True)
+            .start()
+        )
+        return [q]
+
+    _replay_feed(spark, base_dir, root, start, legs)
+    return spark.read.parquet(table)
