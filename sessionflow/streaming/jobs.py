@@ -252,6 +252,8 @@ def stream_publish(spark: SparkSession, base_dir: str, legs: int = 2) -> DataFra
 
     The feed folder is an exactly-once file sink of (null key, value)
     messages plus the tick; the result is its distinct messages decoded.
+    Unchanged OPEN snapshots of later ticks share a body, so copies are
+    recognised by body and tick together.
     """
     root = _raw_replay(spark, base_dir, "stream_publish", legs)
     msgs = spark.read.parquet(f"{root}/feed").select(
@@ -261,7 +263,7 @@ def stream_publish(spark: SparkSession, base_dir: str, legs: int = 2) -> DataFra
         "partition", F.lit(0)).withColumn("offset", F.lit(0).cast("long")))
     return parsed.where(F.col("readable")).select(
         "user_id", "tick_ms", "status", "event_count", "last_event_ms", F.col("value").cast("string").alias("value")
-    ).dropDuplicates(["value"])
+    ).dropDuplicates(["tick_ms", "value"])
 
 
 # Ingest, validation and archive ----------------------------------------------------------
