@@ -20,11 +20,6 @@ def stable_id(*parts: Column) -> Column:
         text = F.coalesce(p.cast("string"), F.lit(""))
         pieces.append(F.concat(F.length(text).cast("string"), F.lit(":"), text))
     h = F.sha2(F.concat_ws(",", *pieces), 256)
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.substring(h, 13, 4),
-        F.substring(h, 17, 4),
-        F.substring(h, 21, 12),
+    return F.regexp_replace(
+        F.substring(h, 1, 32), r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"
     )
