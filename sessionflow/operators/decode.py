@@ -64,47 +64,65 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     ``ts_ms``, ``user_id``, ``event_type`` and ``ts_numeric`` (the body had a
     numeric or integer-string timestamp). Decoded columns are null unless the
     message is accepted.
+
+    The body is parsed once, and each field's variant and type are
+    projected once, in separate projections: the optimizer keeps costly
+    expressions that are used many times from being inlined again.
     """
     text = F.col("value").cast("string")
-    utf8 = F.is_valid_utf8(text)
-    v = F.when(utf8 & text.rlike(_OBJECT_TEXT), F.try_parse_json(text))
-    top = F.schema_of_variant(v)
-    keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
-
-    ts_t = _field_type(v, "timestamp")
-    uid_t = _field_type(v, "userId")
-    et_t = _field_type(v, "eventType")
+    parsed = messages.withColumn(
+        "_v", F.when(F.is_valid_utf8(text) & text.rlike(_OBJECT_TEXT), F.try_parse_json(text))
+    )
+    v = F.col("_v")
+    fields = parsed.select(
+        "*",
+        F.schema_of_variant(v).alias("_top"),
+        F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")).alias("_keys"),
+        F.try_variant_get(v, "$.timestamp", "variant").alias("_tsv"),
+        F.try_variant_get(v, "$.userId", "variant").alias("_uidv"),
+        F.try_variant_get(v, "$.eventType", "variant").alias("_etv"),
+    ).drop("_v")
+    typed = fields.select(
+        "*",
+        F.schema_of_variant(F.col("_tsv")).alias("_ts_t"),
+        F.schema_of_variant(F.col("_uidv")).alias("_uid_t"),
+        F.schema_of_variant(F.col("_etv")).alias("_et_t"),
+    )
+    ts_t, uid_t, et_t = F.col("_ts_t"), F.col("_uid_t"), F.col("_et_t")
+    tsv, etv = F.col("_tsv"), F.col("_etv")
 
-    ts_str = F.try_variant_get(v, "$.timestamp", "string")
+    ts_str = F.try_variant_get(tsv, "$", "string")
     ts_int_text = (ts_t == "STRING") & ts_str.rlike(r"^-?[0-9]+$")
-    ts_from_text = ts_str.try_cast("long")
-    ts_from_number = F.try_variant_get(v, "$.timestamp", "decimal(38,6)").try_cast("long")
     ts_value = (
         F.when(ts_t.isNull(), F.col("arrival_ms"))
         .when(ts_t == "VOID", F.lit(0).cast("long"))
-        .when(ts_t.isin(*_INTEGRAL), F.try_variant_get(v, "$.timestamp", "long"))
-        .when(_is_numeric(ts_t), ts_from_number)
-        .when(ts_int_text, ts_from_text)
+        .when(ts_t.isin(*_INTEGRAL), F.try_variant_get(tsv, "$", "long"))
+        .when(_is_numeric(ts_t), F.try_variant_get(tsv, "$", "decimal(38,6)").try_cast("long"))
+        .when(ts_int_text, ts_str.try_cast("long"))
     )
-    ts_ok = _sure(ts_t.isNull() | (ts_t == "VOID") | (ts_value.isNotNull() & (_is_numeric(ts_t) | ts_int_text)))
-
-    uid_ok = _sure(uid_t.isNull() | (uid_t == "VOID") | (uid_t == "STRING") | _is_numeric(uid_t))
-    uid_value = F.try_variant_get(v, "$.userId", "string")
-
-    et_str = F.try_variant_get(v, "$.eventType", "string")
-    et_num = F.try_variant_get(v, "$.eventType", "long")
+    values = typed.select(
+        "*",
+        ts_value.alias("_ts_value"),
+        _sure(ts_int_text).alias("_ts_int_text"),
+        F.try_variant_get(F.col("_uidv"), "$", "string").alias("_uid_value"),
+        F.try_variant_get(etv, "$", "string").alias("_et_str"),
+        F.try_variant_get(etv, "$", "long").alias("_et_num"),
+    )
+    et_str, et_num = F.col("_et_str"), F.col("_et_num")
     et_value = (
         F.when(et_t.isNull() | (et_t == "VOID"), F.lit(None).cast("string"))
         .when((et_t == "STRING") & et_str.isin(*EVENT_TYPES), et_str)
         .when(et_t.isin(*_INTEGRAL) & (et_num == 0), F.lit(EVENT_TYPES[0]))
         .when(et_t.isin(*_INTEGRAL) & (et_num == 1), F.lit(EVENT_TYPES[1]))
     )
+    ts_ok = _sure(
+        ts_t.isNull() | (ts_t == "VOID") | (F.col("_ts_value").isNotNull() & (_is_numeric(ts_t) | F.col("_ts_int_text")))
+    )
+    uid_ok = _sure(uid_t.isNull() | (uid_t == "VOID") | (uid_t == "STRING") | _is_numeric(uid_t))
     et_ok = _sure(et_t.isNull() | (et_t == "VOID") | et_value.isNotNull())
-
-    is_object = _sure(top.startswith("OBJECT<"))
-    unknown_field = _sure(F.exists(keys, lambda k: ~k.isin(*EVENT_FIELDS)))
+    is_object = _sure(F.col("_top").startswith("OBJECT<"))
+    unknown_field = _sure(F.exists(F.col("_keys"), lambda k: ~k.isin(*EVENT_FIELDS)))
     missing_key = _sure(uid_t.isNull() | (uid_t == "VOID"))
-
     skipped = _sure(F.col("value") == F.lit(bytearray(b"null")))
     reason = (
         F.when(skipped, F.lit(None).cast("string"))
@@ -115,20 +133,18 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(skipped, F.lit(SKIPPED))
-        .when(F.col("_reason").isNotNull(), F.lit(REJECTED))
+        .when(reason.isNotNull(), F.lit(REJECTED))
         .otherwise(F.lit(ACCEPTED))
     )
-    accepted = F.col("outcome") == ACCEPTED
-    return (
-        messages.withColumn("_v", v)
-        .withColumn("_reason", reason)
-        .withColumn("outcome", outcome)
-        .withColumn("reason", F.col("_reason"))
-        .withColumn("ts_ms", F.when(accepted, ts_value))
-        .withColumn("user_id", F.when(accepted, uid_value))
-        .withColumn("event_type", F.when(accepted, et_value))
-        .withColumn("ts_numeric", accepted & _sure(ts_t.isNotNull() & (ts_t != "VOID")))
-        .drop("_v", "_reason")
+    accepted = outcome == ACCEPTED
+    return values.select(
+        *messages.columns,
+        outcome.alias("outcome"),
+        reason.alias("reason"),
+        F.when(accepted, F.col("_ts_value")).alias("ts_ms"),
+        F.when(accepted, F.col("_uid_value")).alias("user_id"),
+        F.when(accepted, et_value).alias("event_type"),
+        (accepted & _sure(ts_t.isNotNull() & (ts_t != "VOID"))).alias("ts_numeric"),
     )
 
 
