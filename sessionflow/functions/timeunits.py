@@ -12,7 +12,7 @@ MINUTE_MS = 60_000
 
 def floor_div(x: Column, n: int) -> Column:
     """floor(x / n) for a long column and a positive integer, without doubles."""
-    return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
+    return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
 
 
 def ceil_div(x: Column, n: int) -> Column:

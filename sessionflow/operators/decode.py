@@ -39,8 +39,12 @@ UNKNOWN_TYPE = "unknown_type"
 # Variant type names of JSON numbers without a fraction.
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# JSON white space around the object is allowed; nothing else is.
+# JSON white space around the object is allowed; nothing else is. The parser ignores what follows
+# the first value, so a body is read as the first element of an array that must end with this mark.
 _OBJECT_TEXT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+_END = "<end of body>"
+# A number's own text; quotes inside a string are escaped and do not match.
+_NUMERIC_ID = r'"userId"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
 
 
 def _field_type(v: Column, field: str) -> Column:
@@ -70,9 +74,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     expressions that are used many times from being inlined again.
     """
     text = F.col("value").cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
     parsed = messages.withColumn(
-        "_v", F.when(F.is_valid_utf8(text) & text.rlike(_OBJECT_TEXT), F.try_parse_json(text))
+        "_body", F.when(F.is_valid_utf8(text) & text.rlike(_OBJECT_TEXT), F.try_parse_json(framed))
     )
+    whole = F.try_variant_get("_body", "$[1]", "string") == _END
+    parsed = parsed.withColumn("_v", F.when(whole, F.try_variant_get("_body", "$[0]", "variant"))).drop("_body")
     v = F.col("_v")
     fields = parsed.select(
         "*",
@@ -97,14 +104,18 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.when(ts_t.isNull(), F.col("arrival_ms"))
         .when(ts_t == "VOID", F.lit(0).cast("long"))
         .when(ts_t.isin(*_INTEGRAL), F.try_variant_get(tsv, "$", "long"))
-        .when(_is_numeric(ts_t), F.try_variant_get(tsv, "$", "decimal(38,6)").try_cast("long"))
+        .when(ts_t.isin("FLOAT", "DOUBLE"), F.try_variant_get(tsv, "$", "double").try_cast("long"))
+        .when(_is_numeric(ts_t), F.try_variant_get(tsv, "$", "decimal(38,18)").try_cast("long"))
         .when(ts_int_text, ts_str.try_cast("long"))
     )
     values = typed.select(
         "*",
         ts_value.alias("_ts_value"),
         _sure(ts_int_text).alias("_ts_int_text"),
-        F.try_variant_get(F.col("_uidv"), "$", "string").alias("_uid_value"),
+        F.coalesce(
+            F.when(_is_numeric(uid_t), F.nullif(F.regexp_extract(text, _NUMERIC_ID, 1), F.lit(""))),
+            F.try_variant_get(F.col("_uidv"), "$", "string"),
+        ).alias("_uid_value"),
         F.try_variant_get(etv, "$", "string").alias("_et_str"),
         F.try_variant_get(etv, "$", "long").alias("_et_num"),
     )

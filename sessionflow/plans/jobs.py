@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.config import FLUSH_MS, GAP_MS, run_dir
 from sessionflow.functions.ids import stable_id
-from sessionflow.functions.timeunits import utc_date
+from sessionflow.functions.timeunits import DAY_MS, floor_div, utc_date
 from sessionflow.functions.wire import event_json, session_message
 from sessionflow.operators import decode, feed, gap, tick
 from sessionflow.plans.visitors import publish_messages
@@ -152,25 +152,35 @@ def backfill_gap_sessions(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 # Upserting the feed's session table -----------------------------------------
 
+# Shards of a new table. More of them make a day's rewrite smaller in a large table.
+SHARDS = 64
+
+
+def _shard(key: str, shards: int) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
+
+
 STATE_FIELDS = ["user_id", "status", "event_count", "first_event_ms", "last_event_ms"]
 
 
-def merge_feed_day(spark: SparkSession, table: str, day_messages: DataFrame) -> None:
+def merge_feed_day(spark: SparkSession, table: str, day_messages: DataFrame, shards: int = SHARDS) -> None:
     """Merge one day's feed messages into the session table at ``table``.
 
-    The table keeps each session's chosen body with its digest, partitioned
-    by the date the session was first seen. The merge takes the best of the
+    The table keeps each session's chosen body with its digest, in shards by a
+    hash of the session id; ``shards`` holds for a new table, which then keeps
+    its number. Days may come in any order. The merge takes the best of the
     stored body and the day's bodies by the choice rule, keeping the
     earliest emission of identical bodies; it is a maximum, so replaying a
-    day changes nothing. Only partitions holding the day's sessions are
-    rewritten.
+    day changes nothing. Only shards holding the day's sessions are rewritten.
     """
     snaps = feed.readable_snapshots(day_messages)
     day = feed.distinct_bodies(snaps, *STATE_FIELDS).select(
         "session_id", "digest", "emitted_ms", "at", *STATE_FIELDS, F.col("emitted_ms").alias("first_seen_ms")
     )
-    if store.exists(spark, table):
-        old = spark.read.parquet(table).drop("first_seen_date")
+    if known := store.exists(spark, table):
+        old = spark.read.parquet(table).drop("shard")
+        shards = old.select("shards").first()[0]
+        old = old.drop("shards")
         touched = old.join(day.select("session_id").distinct(), "session_id", "left_semi")
         both = touched.unionByName(day)
     else:
@@ -197,26 +207,28 @@ def merge_feed_day(spark: SparkSession, table: str, day_messages: DataFrame) ->
     new = best.select(
         "session_id",
         *[F.col(f"b.{c}").alias(c) for c in ["digest", "emitted_ms", "at", *STATE_FIELDS, "first_seen_ms"]],
-    ).withColumn("first_seen_date", utc_date(F.col("first_seen_ms")))
-    if store.exists(spark, table):
-        # Rewritten partitions must keep the sessions this day did not touch.
-        stored = spark.read.parquet(table)
-        dates = new.select("first_seen_date").distinct()
-        kept = stored.join(dates, "first_seen_date", "left_semi").join(
-            day.select("session_id").distinct(), "session_id", "left_anti"
-        )
-        new = new.unionByName(kept)
-    store.overwrite_partitions(new, table, ["first_seen_date"])
+    ).withColumn("shard", _shard("session_id", shards))
+    new = new.withColumn("shards", F.lit(shards))
+    if known:
+        # Rewritten shards must keep the sessions this day did not touch.
+        kept = spark.read.parquet(table).join(new.select("shard").distinct(), "shard", "left_semi")
+        new = new.unionByName(kept.join(day.select("session_id").distinct(), "session_id", "left_anti"))
+    store.overwrite_partitions(new, table, ["shard"])
+
+
+def _days(df: DataFrame, ms: F.Column) -> list[tuple[int, int]]:
+    """First millisecond of each UTC day with rows, and of the day after. Filters on such a range reach the scan."""
+    days = df.select(floor_div(ms, DAY_MS).alias("d")).distinct().orderBy("d").collect()
+    return [(r.d * DAY_MS, (r.d + 1) * DAY_MS) for r in days]
 
 
 def upsert_sessions(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Merge the feed into a session table one UTC day at a time, in order."""
     target = table or f"{run_dir(spark, 'upsert_sessions')}/sessions"
     msgs = read_table(spark, base_dir, "session_feed")
-    day_col = utc_date(F.unix_millis("timestamp"))
-    days = [r[0] for r in msgs.select(day_col.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        merge_feed_day(spark, target, msgs.where(day_col == F.lit(d)))
+    for start, end in _days(msgs, F.unix_millis("timestamp")):
+        day = F.col("timestamp").between(F.timestamp_millis(F.lit(start)), F.timestamp_millis(F.lit(end - 1)) + F.expr("INTERVAL 999 MICROSECONDS"))
+        merge_feed_day(spark, target, msgs.where(day))
     return spark.read.parquet(target).select(
         "session_id", "user_id", "status", "event_count", "first_event_ms", "last_event_ms", "emitted_ms"
     )
@@ -224,11 +236,9 @@ def upsert_sessions(spark: SparkSession, base_dir: str, table: str | None = None
 
 # Maintaining the gap-session table run by run -----------------------------------
 
-USER_SHARDS = 64
-
 
 def add_gap_run(
-    spark: SparkSession, store_dir: str, run_events: DataFrame, run_date, gap_ms: int = GAP_MS
+    spark: SparkSession, store_dir: str, run_events: DataFrame, run_date, gap_ms: int = GAP_MS, shards: int = SHARDS
 ) -> None:
     """Fold one run of newly delivered events into the stored session table.
 
@@ -236,22 +246,24 @@ def add_gap_run(
     date, so rerunning a date replaces its own partials and changes nothing.
     Only visitors in the run are re-sessionized, from their partials (far
     fewer rows than events), and only the visitor shards holding them are
-    rewritten. A late event may join, extend, split or bridge sessions; the
+    rewritten; ``shards`` holds for a new store, which then keeps its number. A late event may join, extend, split or bridge sessions; the
     renumbered sessions of the touched visitors replace their old rows.
     """
+    table = f"{store_dir}/sessions"
+    if known := store.exists(spark, table):
+        shards = spark.read.parquet(table).select("shards").first()[0]
     partials = gap.bucket_partials(run_events, gap_ms).withColumn("run_date", F.lit(run_date))
     store.overwrite_partitions(partials, f"{store_dir}/partials", ["run_date"])
     touched = run_events.select("user_id").distinct()
     mine = spark.read.parquet(f"{store_dir}/partials").join(touched, "user_id", "left_semi").drop("run_date")
     numbered = gap.number_buckets(gap.combine_partials(mine), gap_ms)
-    fresh = gap.session_rows(gap.sessions_from_buckets(numbered)).withColumn(
-        "shard", F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARDS))
+    fresh = gap.session_rows(gap.sessions_from_buckets(numbered)).withColumns(
+        {"shard": _shard("user_id", shards), "shards": F.lit(shards)}
     )
-    table = f"{store_dir}/sessions"
-    if store.exists(spark, table):
+    if known:
         stored = spark.read.parquet(table)
-        shards = fresh.select("shard").distinct()
-        kept = stored.join(shards, "shard", "left_semi").join(touched, "user_id", "left_anti")
+        rewritten = fresh.select("shard").distinct()
+        kept = stored.join(rewritten, "shard", "left_semi").join(touched, "user_id", "left_anti")
         fresh = fresh.unionByName(kept)
     store.overwrite_partitions(fresh, table, ["shard"])
 
@@ -260,11 +272,10 @@ def incremental_gap_sessions(spark: SparkSession, base_dir: str, store_dir: str
     """Build the gap-session table one arrival date at a time, in date order."""
     target = store_dir or run_dir(spark, "incremental_gap_sessions")
     ev = gap.with_event_time(read_table(spark, base_dir, "visitor_events"))
-    day = utc_date(F.col("arrival_ms"))
-    dates = [r[0] for r in ev.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for d in dates:
-        add_gap_run(spark, target, ev.where(day == F.lit(d)), d)
-    return spark.read.parquet(f"{target}/sessions").drop("shard")
+    for start, end in _days(ev, F.col("arrival_ms")):
+        day = (F.col("arrival_ms") >= start) & (F.col("arrival_ms") < end)
+        add_gap_run(spark, target, ev.where(day), start // DAY_MS)
+    return spark.read.parquet(f"{target}/sessions").drop("shard", "shards")
 
 
 def publish_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

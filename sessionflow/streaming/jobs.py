@@ -4,9 +4,8 @@ Every job reads a stream with a declared schema, checkpoints its source
 offsets and state under a folder in the shared folder, and writes to an
 exactly-once file sink (or merges per micro-batch, idempotently). The
 functions taking ``(spark, base_dir)`` replay a captured table through the
-job: the table is staged as ordered files (``sources.replay``), released in
-one or more legs, and the query is restarted from its checkpoint for every
-leg, as after a stop. They return the sink's content read back.
+job: the table is released in ranges of arrival time (``sources.replay``), and
+the query is restarted from its checkpoint for every range, as after a stop. They return the sink's content read back.
 
 Spark's RocksDB state store provider is selected for stateful queries
 unless the session already chose one.
@@ -25,12 +24,11 @@ from sessionflow.functions.ids import stable_id
 from sessionflow.functions.timeunits import MINUTE_MS, floor_to, message_ms
 from sessionflow.functions.wire import event_json
 from sessionflow.operators import decode, feed, gap
-from sessionflow.sources import replay
+from sessionflow.sources import replay, store
 from sessionflow.sources.tables import MESSAGE_SCHEMA, VISITOR_EVENT_SCHEMA, read_messages, read_table, read_visitor_events
 from sessionflow.streaming.processor import EMISSION, TickSessionizer
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-RUN_TIMEOUT_S = 900
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -40,52 +38,41 @@ def use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def run_available(queries: Sequence[StreamingQuery], timeout_s: int = RUN_TIMEOUT_S) -> None:
-    """Wait until the queries have processed everything available, then stop."""
+def run_available(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries have processed everything available."""
     for q in queries:
-        done = q.awaitTermination(timeout_s)
-        if not done:
-            q.stop()
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+        q.awaitTermination()
 
 
 def replay_legs(
     spark: SparkSession,
     table: DataFrame,
-    order: Sequence[str],
     root: str,
     schema: str,
     key: str,
     arrival: str,
     start: Callable[[str], Sequence[StreamingQuery]],
-    pieces: int = 8,
     legs: int = 1,
     end_marker: bool = True,
 ) -> None:
-    """Feed ``table`` in ``order`` to the queries ``start`` builds, over ``legs`` runs.
+    """Feed ``table`` in arrival order to the queries ``start`` builds, over ``legs`` runs.
 
-    Each leg releases the next share of ordered pieces to the input folder,
+    Each leg writes the next range of arrival times to the input folder,
     (re)starts the queries from their checkpoints with an available-now
     trigger, and waits for them; the last leg also releases the
     end-of-input marker when ``end_marker`` is set.
     """
     src = f"{root}/input"
-    staged = replay.stage_pieces(table, src, order, pieces)
-    legs = max(1, min(legs, len(staged)))
-    per = -(-len(staged) // legs)
-    groups = [staged[i : i + per] for i in range(0, len(staged), per)]
-    for i, group in enumerate(groups):
-        for p in group:
-            replay.release(spark, p, src, order)
-        if end_marker and i == len(groups) - 1:
+    ranges = replay.arrival_ranges(table, legs)
+    for i, own in enumerate(ranges):
+        table.where(own).write.mode("append").parquet(src)
+        if end_marker and i == len(ranges) - 1:
             replay.release_end_marker(spark, src, schema, key, arrival)
         run_available(start(src))
 
 
 def _stream(spark: SparkSession, src: str, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    return spark.readStream.schema(schema).parquet(src)
 
 
 def _file_sink(df: DataFrame, root: str, name: str, mode: str = "append") -> StreamingQuery:
@@ -133,7 +120,7 @@ def _archive_replay(spark: SparkSession, base_dir: str, job: str, emit: str, wit
         return [_file_sink(out, root, "emissions")]
 
     replay_legs(
-        spark, read_visitor_events(spark, base_dir), ("arrival_ms", "seq"), root, VISITOR_EVENT_SCHEMA,
+        spark, read_visitor_events(spark, base_dir), root, VISITOR_EVENT_SCHEMA,
         "user_id", "arrival_ms", start, legs=legs,
     )
     return f"{root}/emissions"
@@ -163,8 +150,6 @@ def stream_closed_sessions(spark: SparkSession, base_dir: str, legs: int = 3) ->
 
 # The sessionizer over the raw topic ---------------------------------------------------
 
-RAW_ORDER = ("arrival_ms", "partition", "offset")
-
 
 def _raw_stream(spark: SparkSession, src: str) -> DataFrame:
     return _stream(spark, src, MESSAGE_SCHEMA).withColumn("arrival_ms", message_ms(F.col("timestamp")))
@@ -226,7 +211,7 @@ def sessionizer_queries(spark: SparkSession, messages: DataFrame, root: str, emi
 def _raw_replay(spark: SparkSession, base_dir: str, job: str, legs: int) -> str:
     root = run_dir(spark, job)
     replay_legs(
-        spark, read_messages(spark, base_dir), RAW_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp",
+        spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
         lambda src: sessionizer_queries(spark, _raw_stream(spark, src), root), legs=legs,
     )
     return root
@@ -280,7 +265,7 @@ def stream_ingest(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFram
         )
         return [_file_sink(out, root, "messages")]
 
-    replay_legs(spark, read_messages(spark, base_dir), RAW_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp",
+    replay_legs(spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
                 start, legs=legs, end_marker=False)
     return spark.read.parquet(f"{root}/messages")
 
@@ -306,7 +291,7 @@ def _validation_queries(spark: SparkSession, src: str, root: str, partition_by_d
 def stream_validate(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
     """Validate the raw topic as it streams: typed events on, rejects quarantined."""
     root = run_dir(spark, "stream_validate")
-    replay_legs(spark, read_messages(spark, base_dir), RAW_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp",
+    replay_legs(spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
                 lambda src: _validation_queries(spark, src, root, False), legs=legs, end_marker=False)
     return spark.read.parquet(f"{root}/events")
 
@@ -314,7 +299,7 @@ def stream_validate(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFr
 def archive_events(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
     """Ingest job: validated events appended to an archive partitioned by arrival date."""
     root = run_dir(spark, "archive_events")
-    replay_legs(spark, read_messages(spark, base_dir), RAW_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp",
+    replay_legs(spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
                 lambda src: _validation_queries(spark, src, root, True), legs=legs, end_marker=False)
     return spark.read.parquet(f"{root}/archive").select(*decode.EVENT_COLUMNS, "arrival_date")
 
@@ -349,9 +334,9 @@ def stream_gap_sessions(spark: SparkSession, base_dir: str, legs: int = 3) -> Da
         )
         return [q]
 
-    replay_legs(spark, read_visitor_events(spark, base_dir), ("arrival_ms", "seq"), root, VISITOR_EVENT_SCHEMA,
+    replay_legs(spark, read_visitor_events(spark, base_dir), root, VISITOR_EVENT_SCHEMA,
                 "user_id", "arrival_ms", start, legs=legs, end_marker=False)
-    return spark.read.parquet(f"{store_dir}/sessions").drop("shard")
+    return spark.read.parquet(f"{store_dir}/sessions").drop("shard", "shards")
 
 
 def stream_watermarked_gap_sessions(
@@ -377,15 +362,15 @@ def stream_watermarked_gap_sessions(
         return [_file_sink(out, root, "sessions")]
 
     table = read_visitor_events(spark, base_dir)
-    replay_legs(spark, table, ("arrival_ms", "seq"), root, VISITOR_EVENT_SCHEMA, "user_id", "arrival_ms",
+    replay_legs(spark, table, root, VISITOR_EVENT_SCHEMA, "user_id", "arrival_ms",
                 start, legs=legs)
     return spark.read.parquet(f"{root}/sessions")
 
 
 def stream_live_clock_feed(
-    spark: SparkSession, base_dir: str, gap_ms: int = 3_000, flush_ms: int = 1_000, run_s: int = 20
+    spark: SparkSession, base_dir: str, gap_ms: int = 3_000, flush_ms: int = 1_000
 ) -> DataFrame:
-    """The live feed on the processing-time clock, run for ``run_s`` seconds.
+    """The live feed on the processing-time clock, until every session has closed.
 
     Arrival is when the job reads a message and ticks fire by wall clock, so
     the output depends on timing; short limits let a run show both OPEN
@@ -396,8 +381,7 @@ def stream_live_clock_feed(
     use_rocksdb(spark)
     root = run_dir(spark, "stream_live_clock_feed")
     src = f"{root}/input"
-    for piece in replay.stage_pieces(read_visitor_events(spark, base_dir), src, ("arrival_ms", "seq"), 4):
-        replay.release(spark, piece, src, ("arrival_ms", "seq"))
+    read_visitor_events(spark, base_dir).write.parquet(src)
     s = _stream(spark, src, VISITOR_EVENT_SCHEMA)
     ev = s.select(
         "user_id",
@@ -421,15 +405,16 @@ def stream_live_clock_feed(
         .trigger(processingTime="500 milliseconds")
         .start(f"{root}/feed")
     )
-    time.sleep(run_s)
+    q.processAllAvailable()
+    # All input is read. Events dated ahead keep their sessions open; the others close within the gap and a flush.
+    time.sleep((gap_ms + flush_ms) / 1000)
+    q.processAllAvailable()
     q.stop()
     return spark.read.schema(EMISSION).parquet(f"{root}/feed").drop("events", "first_arrival_ms")
 
 
 # Feed consumers as streams -----------------------------------------------------------------
 
-FEED_ORDER = ("arrival_ms", "partition", "offset")
-
 
 def _feed_stream(spark: SparkSession, src: str) -> DataFrame:
     return feed.parse_feed(_stream(spark, src, MESSAGE_SCHEMA))
@@ -437,30 +422,45 @@ def _feed_stream(spark: SparkSession, src: str) -> DataFrame:
 
 def _replay_feed(spark: SparkSession, base_dir: str, root: str, start, legs: int, end_marker: bool = False) -> None:
     table = read_messages(spark, base_dir, "session_feed")
-    replay_legs(spark, table, FEED_ORDER, root, MESSAGE_SCHEMA, "user_id", "timestamp", start, legs=legs,
+    replay_legs(spark, table, root, MESSAGE_SCHEMA, "user_id", "timestamp", start, legs=legs,
                 end_marker=end_marker)
 
 
 def stream_feed_dedupe(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
-    """Drop redelivered feed copies as they stream in; seen bodies live in state."""
-    use_rocksdb(spark)
+    """Keep the earliest copy of each feed message as they stream in.
+
+    The table of kept messages is the memory of what was seen, so it grows with the
+    distinct messages. A batch that is replayed replaces what it wrote before.
+    """
     root = run_dir(spark, "stream_feed_dedupe")
+    table = f"{root}/dedupe"
 
-    def start(src: str):
-        p = _feed_stream(spark, src).where(F.col("digest").isNotNull())
+    def keep(batch: DataFrame, batch_id: int) -> None:
         ok = F.col("readable")
-        out = p.dropDuplicates(["digest"]).select(
-            "partition",
-            "offset",
-            "emitted_ms",
-            F.when(ok, F.col("session_id")).alias("session_id"),
-            F.when(ok, F.col("status")).alias("status"),
-            F.when(ok, F.col("event_count")).alias("event_count"),
+        first = F.min(
+            F.struct(
+                "emitted_ms", "partition", "offset",
+                *[F.when(ok, F.col(c)).alias(c) for c in ("session_id", "status", "event_count")],
+            )
         )
-        return [_file_sink(out, root, "dedupe")]
+        new = batch.where(F.col("digest").isNotNull()).groupBy("digest").agg(first.alias("m")).select("digest", "m.*")
+        if store.exists(batch.sparkSession, table):
+            seen = batch.sparkSession.read.parquet(table).where(F.col("batch") != batch_id)
+            new = new.join(seen.select("digest"), "digest", "left_anti")
+        store.overwrite_partitions(new.withColumn("batch", F.lit(batch_id)), table, ["batch"])
+
+    def start(src: str):
+        q = (
+            _feed_stream(spark, src)
+            .writeStream.foreachBatch(keep)
+            .option("checkpointLocation", f"{root}/checkpoints/dedupe")
+            .trigger(availableNow=True)
+            .start()
+        )
+        return [q]
 
     _replay_feed(spark, base_dir, root, start, legs)
-    return spark.read.parquet(f"{root}/dedupe")
+    return spark.read.parquet(table).select("partition", "offset", "emitted_ms", "session_id", "status", "event_count")
 
 
 def stream_session_upsert(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:

@@ -16,6 +16,13 @@ CASES = [
     (b'{"timestamp": -7.9, "userId": "b", "eventType": 0}', "accepted", None, -7, "b", "PAGE_VIEW"),
     (b'{"timestamp": 1.5e+3, "userId": " A ", "key": "x"}', "accepted", None, 1500, " A ", None),
     (b' \n{"timestamp": 1,\n "userId": "\xc3\xa9"}\t', "accepted", None, 1, "é", None),
+    (b'{"timestamp": 7.99999999, "userId": 12.0}', "accepted", None, 7, "12.0", None),
+    (b'{"timestamp": 1, "userId": 1.50}', "accepted", None, 1, "1.50", None),
+    (b'{"timestamp": 1, "userId" : 1e3}', "accepted", None, 1, "1e3", None),
+    (b'{"timestamp":1,"userId":"a"}}', "rejected", "malformed", None, None, None),
+    (b'{"timestamp":1,"userId":"a"} {"x":1}', "rejected", "malformed", None, None, None),
+    (b'{"timestamp":1,"userId":"a"},{"x":1}', "rejected", "malformed", None, None, None),
+    (b'{"timestamp":1,"userId":"a"}],{"x":1}', "rejected", "malformed", None, None, None),
     (b"null", "skipped", None, None, None, None),
     (b"", "rejected", "malformed", None, None, None),
     (None, "rejected", "malformed", None, None, None),

@@ -23,6 +23,18 @@ def test_upsert_rerun_of_a_day_is_a_no_op(spark, tmp_path):
     assert _same(again, feed.latest_session_state(spark, base))
 
 
+def test_days_may_be_merged_in_any_order(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    msgs = feed.messages(spark, data_dir("sf0.001"))
+    table = str(tmp_path / "sessions")
+    days = [r[0] for r in msgs.select(F.to_date("timestamp")).distinct().collect()]
+    for day in sorted(days, reverse=True)[-4:]:
+        jobs.merge_feed_day(spark, table, msgs.where(F.to_date("timestamp") == F.lit(day)), shards=3)
+    got = spark.read.parquet(table)
+    assert got.count() == got.select("session_id").distinct().count() > 0
+
+
 def test_incremental_gap_sessions_equal_batch(spark, tmp_path):
     base = data_dir("sf0.001")
     assert _same(jobs.incremental_gap_sessions(spark, base, str(tmp_path)), visitors.gap_sessions(spark, base))
@@ -41,3 +53,8 @@ def test_stream_sessionizer_equals_replay(spark):
 def test_stream_validate_equals_decode(spark):
     base = data_dir("sf0.001")
     assert _same(streams.stream_validate(spark, base), messages.decode_events(spark, base))
+
+
+def test_streamed_dedupe_keeps_the_earliest_copy(spark):
+    base = data_dir("sf0.001")
+    assert _same(streams.stream_feed_dedupe(spark, base), feed.feed_dedupe(spark, base))
