@@ -4,7 +4,7 @@ A page is read as blocks of text. The first pass decides what it can: blocks in
 forms, adverts and the like are out; of the others, long blocks with many stop words are in,
 and blocks that are mostly links are out. The second pass gives each block left, mostly short
 ones, the label of the nearest decided block, or keeps it if an article begins or ends nearer.
-A block that is out for where it stands says nothing about its neighbours in an article.
+A block that is out for where it stands says nothing about its neighbours.
 
 Defined results: null and empty html, and pages without main text, give an empty text; repeated rows give
 repeated results. Extra columns are ignored.
@@ -151,8 +151,7 @@ def main_text(html: str) -> str:
         b.label = _decide(b)
     regions: dict[int, list[Block]] = {}
     for b in found:
-        # In an article, only its own blocks are neighbours.
-        if not (b.region and b.beside):
+        if not b.beside:  # blocks of one article, or of none, are neighbours
             regions.setdefault(b.region, []).append(b)
     for region, run in regions.items():
         _inherit(run, True if region else None)
