@@ -14,6 +14,7 @@ ignored by ``score`` and kept by ``without_toxic``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm.common import documents, fresh, map_batches
+from sessionflow.llm.common import documents, fresh, map_batches, stored
 from sessionflow.sources.tables import read_table
 
 SAMPLE_DOCUMENTS = 8_000
@@ -60,36 +61,48 @@ def grams(text: str):
                 yield ((h ^ h >> 15) * np.uint32(0x9E3779B1) + np.uint32(k)) >> (32 - HASH_BITS)
 
 
-def _sampled(batch: pa.RecordBatch) -> pa.RecordBatch:
-    sets = [np.unique(np.concatenate([*grams(t or ""), np.zeros(0, np.uint32)])).astype(np.int32) for t in batch["text"].to_pylist()]
-    return pa.RecordBatch.from_arrays([batch["toxic"], pa.array(sets, pa.list_(pa.int32()))], ["toxic", "grams"])
+def _distinct(text: str | None) -> np.ndarray:
+    return np.unique(np.concatenate([*grams(text or ""), np.zeros(0, np.uint32)]))
 
 
-def fit(toxic: np.ndarray, sets: list[np.ndarray]) -> Model:
-    """The classifier from labels and each text's distinct n-grams."""
-    size, counts = 1 << HASH_BITS, []
-    for label in (0, 1):
-        own = [s for s, t in zip(sets, toxic) if t == label]
-        counts.append(np.bincount(np.concatenate([*own, np.zeros(0, np.int32)]), minlength=size))
-    no, yes = counts
-    n_no, n_yes = (toxic == 0).sum(), (toxic == 1).sum()
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each n-gram of a partition, how many other and how many toxic texts hold it."""
+    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
+    for batch in batches:
+        for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"]):
+            counts[toxic, _distinct(text.as_py())] += 1
+    gram = np.flatnonzero(counts.any(0)).astype(np.int32)
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (gram, *counts[:, gram])], ["gram", "other", "toxic"])
+
+
+def _held(batch: pa.RecordBatch, feature: np.ndarray) -> pa.RecordBatch:
+    sets = [np.setdiff1d(feature[_distinct(t.as_py())], [0]) for t in batch["text"]]
+    return pa.RecordBatch.from_arrays([batch["toxic"], pa.array(sets, pa.list_(pa.int16()))], ["toxic", "held"])
+
+
+def choose(gram: np.ndarray, no: np.ndarray, yes: np.ndarray, n_no: int, n_yes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the features with the strongest evidence, and their log-count ratios."""
+    size = 1 << HASH_BITS
     ratio = np.log((yes + 1) / (yes.sum() + size)) - np.log((no + 1) / (no.sum() + size))
     # Evidence: how far apart the two shares of texts are, in standard errors.
     both = (no + yes) / (n_no + n_yes)
     gap = np.abs(yes / n_yes - no / n_no) / np.sqrt(np.maximum(both * (1 - both), 1e-9) * (1 / n_no + 1 / n_yes))
-    gap[no + yes < MIN_DOCUMENTS] = 0
-    chosen = np.argsort(-gap, kind="stable")[:FEATURES]
-    chosen = chosen[gap[chosen] > 0]
+    chosen = np.lexsort((gram, -gap))[:FEATURES]
     feature = np.zeros(size, np.int16)
-    feature[chosen] = np.arange(1, len(chosen) + 1)
-    x = np.zeros((len(sets), len(chosen) + 1), np.float32)
+    feature[gram[chosen]] = np.arange(1, len(chosen) + 1)
+    return feature, ratio[chosen]
+
+
+def fit(toxic: np.ndarray, sets: list[np.ndarray], feature: np.ndarray, ratio: np.ndarray) -> Model:
+    """The classifier from labels and the features that each text holds."""
+    x = np.zeros((len(sets), len(ratio) + 1), np.float32)
     for row, s in zip(x, sets):
-        row[feature[s]] = 1
-    x = x[:, 1:] * ratio[chosen].astype(np.float32)
+        row[s] = 1
+    x = x[:, 1:] * ratio.astype(np.float32)
     # Accelerated gradient steps on the penalised logistic loss.
-    weight = ahead = np.zeros(len(chosen))
-    bias = bias_ahead = float(np.log(n_yes / n_no))
-    vector = np.ones(len(chosen), np.float32)
+    weight = ahead = np.zeros(len(ratio))
+    bias = bias_ahead = float(np.log(toxic.mean() / (1 - toxic.mean())))
+    vector = np.ones(len(ratio), np.float32)
     for _ in range(20):  # the largest curvature, by power iteration
         vector = x.T @ (x @ vector)
         vector /= max(np.linalg.norm(vector), 1e-9)
@@ -100,7 +113,7 @@ def fit(toxic: np.ndarray, sets: list[np.ndarray]) -> Model:
         pull = i / (i + 3)
         ahead, bias_ahead = new + pull * (new - weight), new_bias + pull * (new_bias - bias)
         weight, bias = new, new_bias
-    return Model(feature, np.concatenate([[0], weight * ratio[chosen]]), bias)
+    return Model(feature, np.concatenate([[0], weight * ratio]), bias)
 
 
 def probability(text: str, model: Model) -> float:
@@ -117,11 +130,15 @@ def train(labelled: DataFrame, docs: DataFrame, sample: int = SAMPLE_DOCUMENTS)
     chosen = labelled.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     # The sample's bound allows the broadcast.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("toxic", "text")
-    rows = map_batches(texts, _sampled, "toxic int, grams array<int>").toArrow()
-    toxic = rows["toxic"].to_numpy()
-    if len(np.unique(toxic)) < 2:
+    texts = stored(texts, "labelled_sample")
+    sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return None
-    return fit(toxic, [s.values.to_numpy() for s in rows["grams"]])
+    counts = texts.mapInArrow(_counted, "gram int, other int, toxic int").groupBy("gram")
+    counts = counts.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where(F.col("other") + F.col("toxic") >= MIN_DOCUMENTS)
+    feature, ratio = choose(*(c.to_numpy() for c in counts.toArrow().columns), sizes[0], sizes[1])
+    rows = map_batches(texts, _held, "toxic int, held array<short>", feature=feature).toArrow()
+    return fit(rows["toxic"].to_numpy(), [s.values.to_numpy() for s in rows["held"]], feature, ratio)
 
 
 def _scored(batch: pa.RecordBatch, model: Model) -> pa.RecordBatch:
