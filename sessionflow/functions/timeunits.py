@@ -10,9 +10,19 @@ HOUR_MS = 3_600_000
 MINUTE_MS = 60_000
 
 
+# End of the year 9999. Event times beyond it are kept, but count as this instant when a session closes.
+LAST_MS = 253_402_300_799_999
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
+
+
+def minus(a: Column, b: Column) -> Column:
+    """a - b, held at the ends of the range where it would overflow."""
+    return F.coalesce(F.try_subtract(a, b), F.when(a < b, F.lit(LONG_MIN)).when(a >= b, F.lit(LONG_MAX)))
+
+
 def floor_div(x: Column, n: int) -> Column:
     """floor(x / n) for a long column and a positive integer, without doubles."""
-    return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
+    return F.call_function("div", x, F.lit(n)) - F.when(x % n < 0, 1).otherwise(0)
 
 
 def ceil_div(x: Column, n: int) -> Column:

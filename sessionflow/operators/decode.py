@@ -200,6 +200,17 @@ def validate_events(messages: DataFrame, on_error: str = "quarantine") -> DataFr
     return out.select("partition", "offset", "outcome", "reason")
 
 
+def storable(classified: DataFrame) -> DataFrame:
+    """Classified messages as jobs store them, so that a topic is decoded only once.
+
+    Holds the events, the outcomes and the bytes of rejected messages; the other bytes are left out.
+    """
+    rejected = F.col("outcome") == REJECTED
+    return classified.select(
+        *EVENT_COLUMNS, "outcome", "reason", *[F.when(rejected, F.col(c)).alias(c) for c in ("key", "value")]
+    )
+
+
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Rejected messages with their bytes and reason, for a quarantine table."""
     return classified.filter(F.col("outcome") == REJECTED).select(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.config import EVENT_TYPES, GAP_MS
 from sessionflow.functions.ids import stable_id
-from sessionflow.functions.timeunits import floor_div
+from sessionflow.functions.timeunits import floor_div, minus
 
 CLICK = EVENT_TYPES[1]
 
@@ -84,7 +84,7 @@ def number_buckets(buckets: DataFrame, gap_ms: int = GAP_MS, key: str = "user_id
     """Number a visitor's bucket rows into sessions (adds ``session_no``)."""
     w = Window.partitionBy(key).orderBy("bucket")
     prev_max = F.lag("max_ts").over(w)
-    is_new = (prev_max.isNull() | (F.col("min_ts") - prev_max >= gap_ms)).cast("int")
+    is_new = (prev_max.isNull() | (minus(F.col("min_ts"), prev_max) >= gap_ms)).cast("int")
     return buckets.withColumn("_new", is_new).withColumn(
         "session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     ).drop("_new")

@@ -39,9 +39,11 @@ from pyspark.sql import functions as F
 
 from sessionflow.config import FLUSH_MS, GAP_MS
 from sessionflow.functions.ids import stable_id
-from sessionflow.functions.timeunits import ceil_div, floor_div
+from sessionflow.functions.timeunits import LAST_MS, ceil_div, floor_div
 
 SPLIT_MS = 3_600_000
+# Ticks expanded at once. An event dated far ahead keeps its session open for millions of ticks.
+TICK_BLOCK = 65_536
 
 _RUNNING = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -52,7 +54,8 @@ def _kfirst(arrival: Column, a0: Column, flush_ms: int) -> Column:
 
 
 def _kclose(kfirst: Column, hi: Column, a0: Column, gap_ms: int, flush_ms: int) -> Column:
-    return F.greatest(kfirst, ceil_div(hi + F.lit(gap_ms) - a0, flush_ms))
+    known = F.greatest(F.least(hi, F.lit(LAST_MS)), F.lit(-LAST_MS))
+    return F.greatest(kfirst, ceil_div(known + F.lit(gap_ms) - a0, flush_ms))
 
 
 def assign_ticks(
@@ -205,10 +208,14 @@ def snapshots(assigned: DataFrame, key: str = "user_id", flush_ms: int = FLUSH_M
     """One row per emission: every OPEN snapshot and the CLOSED row.
 
     Each event expands to the ticks at which it is the newest event of its
-    session. Columns: key, tick_ms, session_no, status, event_count,
+    session, in blocks, so that no array grows with the delay. Columns: key, tick_ms, session_no, status, event_count,
     last_event_ms, plus ``k`` (tick number).
     """
-    rng = assigned.where(F.col("k_first") <= F.col("k_last"))
+    first, last = F.col("k_first"), F.col("k_last")
+    rng = assigned.where(first <= last).withColumn(
+        "block", F.explode(F.sequence(floor_div(first, TICK_BLOCK), floor_div(last, TICK_BLOCK)))
+    )
+    start = F.col("block") * TICK_BLOCK
     return rng.select(
         key,
         "session_no",
@@ -216,7 +223,7 @@ def snapshots(assigned: DataFrame, key: str = "user_id", flush_ms: int = FLUSH_M
         "k_close",
         "position",
         "session_last_ms",
-        F.explode(F.sequence(F.col("k_first"), F.col("k_last"))).alias("k"),
+        F.explode(F.sequence(F.greatest(first, start), F.least(last, start + TICK_BLOCK - 1))).alias("k"),
     ).select(
         key,
         (F.col("a0") + F.col("k") * flush_ms).alias("tick_ms"),

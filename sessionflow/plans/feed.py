@@ -199,31 +199,46 @@ FROM l GROUP BY 1
 
 
 def feed_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per session, the feed's broken promises and how many bodies break each.
+    """Per session, the feed's broken promises and how many bodies break each."""
+    return broken_promises(snapshots(spark, base_dir))
+
+
+def broken_promises(snaps: DataFrame) -> DataFrame:
+    """Per session of readable snapshots and problem, how many distinct bodies offend.
 
     Distinct bodies are taken at their earliest copy and ordered by
-    emission; ``not_prefix`` counts bodies whose events are not a prefix of
-    the next body's (prefix order is transitive, so neighbours suffice);
-    ``bad_last`` bodies whose lastEventTimestamp is not their greatest event
-    time; ``mixed_visitors`` bodies holding a visitor other than the first
-    event's of the session's earliest body; ``after_close`` bodies emitted
-    after the first CLOSED one; ``many_closed`` distinct CLOSED bodies when
-    there are several. A session's bodies number at most its ticks, so the
-    per-session window stays small.
+    emission. ``not_prefix`` counts bodies whose events are not a prefix of
+    every later body's; ``bad_last`` those whose lastEventTimestamp is not their greatest event
+    time; ``mixed_visitors`` those holding a visitor other than the session's
+    first; ``after_close`` those emitted after the first CLOSED one; ``many_closed``
+    the CLOSED ones when there are several. An empty event list is a prefix of any.
+
+    Only a hash of each event is shuffled. A body is a prefix of all later ones
+    exactly if every two neighbours from it on share at least its length.
     """
-    b = feed.distinct_bodies(snapshots(spark, base_dir), "status", "last_event_ms", "events")
+    times = F.transform("events", lambda e: e["timestamp"])
+    b = feed.distinct_bodies(
+        snaps.withColumns(
+            {
+                "hashes": F.transform("events", lambda e: F.xxhash64(e["timestamp"], e["userId"], e["eventType"])),
+                "bad_last": F.coalesce(F.col("last_event_ms") != F.array_max(times), F.lit(False)),
+                "several": F.exists("events", lambda e: ~e["userId"].eqNullSafe(F.col("user_id"))),
+            }
+        ),
+        "status", "user_id", "hashes", "bad_last", "several",
+    )
     w = Window.partitionBy("session_id").orderBy("at")
-    nxt = F.lead("events").over(w)
-    first_user = F.first(F.col("events")[0]["userId"]).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    differs = F.array_position(F.zip_with("hashes", F.lead("hashes").over(w), lambda x, y: ~x.eqNullSafe(y)), True)
+    shared = F.when(differs > 0, differs - 1).otherwise(F.size("hashes"))
+    size = F.size("hashes")
+    first_user = F.first(F.when(size > 0, F.col("user_id")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     closed_at = F.min(F.when(F.col("status") == "CLOSED", F.col("at"))).over(Window.partitionBy("session_id"))
-    b = b.select(
+    b = b.withColumn("shared", shared).select(
         "session_id",
         "status",
-        (nxt.isNotNull() & (F.slice(nxt, 1, F.greatest(F.size("events"), F.lit(1))) != F.col("events"))).alias(
-            "not_prefix"
-        ),
-        (F.col("last_event_ms") != F.array_max(F.transform("events", lambda e: e["timestamp"]))).alias("bad_last"),
-        F.exists("events", lambda e: ~e["userId"].eqNullSafe(first_user)).alias("mixed_visitors"),
+        (F.min("shared").over(w.rowsBetween(0, Window.unboundedFollowing)) < size).alias("not_prefix"),
+        "bad_last",
+        ((size > 0) & (F.col("several") | ~F.col("user_id").eqNullSafe(first_user))).alias("mixed_visitors"),
         (closed_at.isNotNull() & (F.col("at") > closed_at)).alias("after_close"),
     )
     g = b.groupBy("session_id").agg(

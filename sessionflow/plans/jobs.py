@@ -17,23 +17,19 @@ from sessionflow.functions.ids import stable_id
 from sessionflow.functions.timeunits import DAY_MS, floor_div, utc_date
 from sessionflow.functions.wire import event_json, session_message
 from sessionflow.operators import decode, feed, gap, tick
+from sessionflow.plans.messages import decoded_once
 from sessionflow.plans.visitors import publish_messages
 from sessionflow.sources import store
-from sessionflow.sources.tables import read_messages, read_table
+from sessionflow.sources.tables import read_table
 
 RAW_ORDER = ("partition", "offset")
 
 
-def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode.classify_messages(read_messages(spark, base_dir))
-
-
-def _accepted(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("outcome") == decode.ACCEPTED).select(*decode.EVENT_COLUMNS)
-
-
-def _quarantine(classified: DataFrame, path: str) -> None:
-    decode.quarantine_rows(classified).write.mode("overwrite").parquet(path)
+def _accepted(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Accepted events of the raw topic, decoded once; rejected messages go to ``out/quarantine``."""
+    rows = decoded_once(spark, base_dir, out)
+    decode.quarantine_rows(rows).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return rows.where(F.col("outcome") == decode.ACCEPTED).select(*decode.EVENT_COLUMNS)
 
 
 def tick_feed(
@@ -100,9 +96,7 @@ def replay_session_feed(spark: SparkSession, base_dir: str, out_dir: str | None
     rejected input to ``out_dir/quarantine``; returns the written feed.
     """
     out = out_dir or run_dir(spark, "replay_session_feed")
-    c = _classified(spark, base_dir)
-    _quarantine(c, f"{out}/quarantine")
-    fd = tick_feed(_accepted(c))
+    fd = tick_feed(_accepted(spark, base_dir, out))
     (
         fd.select(*FEED_COLUMNS, F.lit(None).cast("binary").alias("key"))
         .write.mode("overwrite")
@@ -118,9 +112,7 @@ def backfill_closed_sessions(spark: SparkSession, base_dir: str, out_dir: str |
     rejected input in ``out_dir/quarantine``.
     """
     out = out_dir or run_dir(spark, "backfill_closed_sessions")
-    c = _classified(spark, base_dir)
-    _quarantine(c, f"{out}/quarantine")
-    closed = tick_feed(_accepted(c), closed_only=True).select(
+    closed = tick_feed(_accepted(spark, base_dir, out), closed_only=True).select(
         "session_id",
         "user_id",
         "session_no",
@@ -143,9 +135,7 @@ def backfill_gap_sessions(spark: SparkSession, base_dir: str, out_dir: str | Non
     Events are ordered by event time, then partition and offset.
     """
     out = out_dir or run_dir(spark, "backfill_gap_sessions")
-    c = _classified(spark, base_dir)
-    _quarantine(c, f"{out}/quarantine")
-    s = gap.gap_sessions(_accepted(c), order=RAW_ORDER)
+    s = gap.gap_sessions(_accepted(spark, base_dir, out), order=RAW_ORDER)
     s.write.mode("overwrite").parquet(f"{out}/gap_sessions")
     return spark.read.parquet(f"{out}/gap_sessions")
 

@@ -7,15 +7,15 @@ the message timestamp in whole milliseconds. Decoding and validation follow
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.config import EVENT_TYPES, RAW_TOPIC, FEED_TOPIC, run_dir
 from sessionflow.functions.sizing import broadcast_if_small
-from sessionflow.functions.timeunits import MINUTE_MS, floor_to, utc_date
+from sessionflow.functions.timeunits import MINUTE_MS, floor_to, minus, utc_date
 from sessionflow.operators import decode, gap
 from sessionflow.plans.sqlparts import duck_classify_cte, duck_date, duck_ms
+from sessionflow.sources import store
 from sessionflow.sources.tables import read_group_offsets, read_messages
 
 RAW_ORDER = ("partition", "offset")
@@ -25,6 +25,12 @@ def decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.decode_events(read_messages(spark, base_dir))
 
 
+def decoded_once(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """All raw messages classified and stored below ``out_dir``, for jobs that read them several times."""
+    rows = decode.storable(decode.classify_messages(read_messages(spark, base_dir)))
+    return store.written(rows, f"{out_dir}/classified")
+
+
 def decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted raw messages as typed events, one row per message."""
     return decoded(spark, base_dir)
@@ -46,11 +52,11 @@ def validate_events(
     ``quarantine_dir`` (a fresh folder under the shared folder by default).
     With ``on_error="fail"`` evaluation stops at the first rejected message.
     """
-    msgs = read_messages(spark, base_dir)
-    if on_error == "quarantine":
-        target = quarantine_dir or run_dir(spark, "quarantine")
-        decode.quarantine_rows(decode.classify_messages(msgs)).write.mode("append").parquet(target)
-    return decode.validate_events(msgs, on_error)
+    if on_error != "quarantine":
+        return decode.validate_events(read_messages(spark, base_dir), on_error)
+    rows = decoded_once(spark, base_dir, run_dir(spark, "validate_events"))
+    decode.quarantine_rows(rows).write.mode("append").parquet(quarantine_dir or run_dir(spark, "quarantine"))
+    return rows.select("partition", "offset", "outcome", "reason")
 
 
 VALIDATE_EVENTS_SQL = f"""
@@ -111,7 +117,7 @@ def _lateness_bucket(d):
 def event_lateness_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late events reach the topic, bucketed by arrival minus event time."""
     c = decode.classify_messages(read_messages(spark, base_dir)).where(F.col("ts_numeric"))
-    d = F.col("arrival_ms") - F.col("ts_ms")
+    d = minus(F.col("arrival_ms"), F.col("ts_ms"))
     return c.groupBy(_lateness_bucket(d).alias("bucket")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("visitors"),
@@ -133,7 +139,7 @@ def late_event_rate_by_partition(spark: SparkSession, base_dir: str, late_ms: in
     """Per topic partition: messages, accepted, late, future, span and gaps."""
     c = decode.classify_messages(read_messages(spark, base_dir))
     ok = F.col("outcome") == decode.ACCEPTED
-    d = F.col("arrival_ms") - F.col("ts_ms")
+    d = minus(F.col("arrival_ms"), F.col("ts_ms"))
     return c.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(ok).alias("accepted"),
@@ -258,28 +264,40 @@ def committed_start(spark: SparkSession, base_dir: str, group: str = "sessionize
     )
 
 
+def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Messages at or after the start offset of their partition; a partition without one yields nothing.
+
+    ``messages`` may be a stream. ``starts`` has a row a partition, and is broadcast after a size check.
+    """
+    late = messages.join(broadcast_if_small(starts), "partition").where(F.col("offset") >= F.col("start_offset"))
+    return late.select(*messages.columns)
+
+
 def resume_from_committed(
     spark: SparkSession, base_dir: str, group: str = "sessionizer", commit_dir: str | None = None
 ) -> DataFrame:
     """Messages a consumer group reads on start: from its committed offsets.
 
     Partitions the group never committed start at the log end and yield
-    nothing. The group's progress after reading is committed back as new
-    rows of a committed-offset table at ``commit_dir``.
+    nothing. The messages are stored first; only then is the group's progress
+    committed, as new rows of the table at ``commit_dir``, from which the
+    next start with that folder goes on. A failed read commits nothing.
     """
-    starts = broadcast_if_small(committed_start(spark, base_dir, group))
-    m = read_messages(spark, base_dir)
-    read = m.join(starts, "partition").where(F.col("offset") >= F.col("start_offset"))
-    out = read.select("partition", "offset", "arrival_ms", "value")
-    progress = read.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
-    commits = progress.select(
+    commits = commit_dir or run_dir(spark, "group_offsets")
+    starts = committed_start(spark, base_dir, group)
+    if store.exists(spark, commits):
+        own = spark.read.parquet(commits).where((F.col("group_id") == group) & (F.col("topic") == RAW_TOPIC))
+        starts = starts.unionByName(own.select("partition", F.col("committed_offset").alias("start_offset")))
+        starts = starts.groupBy("partition").agg(F.max("start_offset").alias("start_offset"))
+    read = from_offsets(read_messages(spark, base_dir), starts).select("partition", "offset", "arrival_ms", "value")
+    out = store.written(read, run_dir(spark, "resume_from_committed"))
+    out.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
         F.lit(group).alias("group_id"),
         F.lit(RAW_TOPIC).alias("topic"),
         "partition",
         "committed_offset",
         F.current_timestamp().alias("commit_ts"),
-    )
-    commits.write.mode("append").parquet(commit_dir or run_dir(spark, "group_offsets"))
+    ).write.mode("append").parquet(commits)
     return out
 
 
@@ -303,7 +321,7 @@ def approx_daily_visitors(spark: SparkSession, base_dir: str, rsd: float = 0.01)
 def approx_lateness_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of delivery delay per partition."""
     c = decode.classify_messages(read_messages(spark, base_dir)).where(F.col("ts_numeric"))
-    q = F.percentile_approx(F.col("arrival_ms") - F.col("ts_ms"), [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(minus(F.col("arrival_ms"), F.col("ts_ms")), [0.5, 0.9, 0.99], accuracy)
     return c.groupBy("partition").agg(F.count(F.lit(1)).alias("events"), q.alias("q")).select(
         "partition",
         "events",
@@ -313,58 +331,37 @@ def approx_lateness_quantiles(spark: SparkSession, base_dir: str, accuracy: int
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of ``user_id`` with ``counters`` slots."""
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["user_id"].value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"user_id": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    return summarise
-
+def approx_heavy_visitors(spark: SparkSession, base_dir: str, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Heavy-hitter visitors in one pass, from a sketch of the most frequent ids.
 
-def approx_heavy_visitors(
-    spark: SparkSession, base_dir: str, share: float = 0.01, error: float = 0.0005
-) -> DataFrame:
-    """Heavy-hitter visitors from mergeable Misra-Gries summaries.
-
-    Each task summarises its events in ``1/error`` counters (one bounded
-    pass, vectorised per Arrow batch); the summaries are added per visitor
-    by a normal aggregation and cut back to the same number of counters
-    with a distributed top-k. Every estimate undercounts by at most
-    ``error * N``, so every visitor with ``share * N`` events is reported and
-    none below ``share * N - 2 * error * N``.
+    The sketch keeps at most ``counters`` ids, whatever the number of visitors; it is
+    merged over tasks in the same aggregation that counts all events. Its error
+    is at most 3.5 / ``counters`` of all events, so visitors that hold ``share`` of them are
+    reported, and none that fall short of it by more than twice the error.
     """
-    d = decoded(spark, base_dir).select("user_id")
-    k = int(1 / error)
-    n = d.count()
-    sums = (
-        d.mapInPandas(_misra_gries(k), "user_id string, count long")
-        .groupBy("user_id")
-        .agg(F.sum("count").alias("count"))
+    reported = int(2 / share)
+    totals = decoded(spark, base_dir).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(user_id, {reported}, {counters})").alias("top")
+    )
+    floor = F.lit(share - 3.5 / counters) * F.col("n")
+    return (
+        totals.select("n", F.inline("top").alias("user_id", "events"))
+        .where(F.col("events") >= floor)
+        .select(
+            "user_id",
+            F.col("events").cast("double").alias("events_est"),
+            (F.col("events") / F.col("n")).alias("share_est"),
+        )
     )
-    kth = sums.orderBy(F.desc("count")).limit(k + 1).agg(F.min("count"), F.count(F.lit(1))).first()
-    cut = kth[0] if kth[1] > k else 0
-    floor = share * n - error * n
-    return sums.select(
-        "user_id", (F.col("count") - F.lit(cut)).cast("double").alias("events_est")
-    ).where(F.col("events_est") >= F.lit(floor)).withColumn("share_est", F.col("events_est") / F.lit(float(n)))
 
 
 def hot_visitor_report(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Visitors holding at least ``share`` of decoded events, with their shape.
 
     At most ``1/share`` visitors qualify, so the hot set is broadcast and only
-    their events are sessionized.
+    their events are sessionized. The decoded events are stored first, as they are read several times.
     """
-    d = decoded(spark, base_dir)
+    d = store.written(decoded(spark, base_dir), run_dir(spark, "hot_visitor_report"))
     n = d.count()
     counts = d.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
     hot = counts.where(F.col("events") >= F.lit(share * n))

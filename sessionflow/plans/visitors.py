@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.config import EVENT_TYPES, GAP_MS
 from sessionflow.functions.ids import stable_id
-from sessionflow.functions.timeunits import HOUR_MS, floor_to, utc_date
+from sessionflow.functions.timeunits import HOUR_MS, floor_to, minus, utc_date
 from sessionflow.functions.wire import event_json, event_message, ordered_json_array, session_message
 from sessionflow.operators import gap
 from sessionflow.plans.sqlparts import duck_date, duck_gap_sessions_cte, duck_stable_id
@@ -395,24 +395,32 @@ SENSITIVITY_GAPS_MS = (300_000, 900_000, 1_800_000, 3_600_000, 43_200_000)
 
 
 def gap_sensitivity(spark: SparkSession, base_dir: str, gaps_ms=SENSITIVITY_GAPS_MS) -> DataFrame:
-    """Session count and shape for each inactivity limit."""
-    ev = events(spark, base_dir)
-    parts = []
-    for g in gaps_ms:
-        s = gap.gap_sessions(ev, g)
-        parts.append(
-            s.agg(
-                F.count(F.lit(1)).alias("sessions"),
-                F.count_if(F.col("event_count") == 1).alias("single_event_sessions"),
-                F.avg("event_count").alias("avg_events"),
-                F.max("event_count").alias("max_events"),
-                F.avg(F.col("last_event_ms") - F.col("start_ms")).alias("avg_duration_ms"),
-            ).select(F.lit(g).cast("long").alias("gap_ms"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Session count and shape for each inactivity limit.
+
+    Events closer than the least limit are never parted, so buckets of that width
+    serve every limit, and one pass over them numbers the sessions of all.
+    """
+    buckets = gap.bucket_partials(events(spark, base_dir), min(gaps_ms))
+    by_time = Window.partitionBy("user_id").orderBy("bucket")
+    away = minus(F.col("min_ts"), F.lag("max_ts").over(by_time))
+    running = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    numbers = [
+        F.struct(F.lit(g).cast("long").alias("gap_ms"), F.count_if(F.col("away") >= g).over(running).alias("session"))
+        for g in gaps_ms
+    ]
+    sessions = (
+        buckets.withColumn("away", away)
+        .select("user_id", "min_ts", "max_ts", "n", F.inline(F.array(*numbers)))
+        .groupBy("user_id", "gap_ms", "session")
+        .agg(F.sum("n").alias("n"), (F.max("max_ts") - F.min("min_ts")).alias("duration_ms"))
+    )
+    return sessions.groupBy("gap_ms").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("n") == 1).alias("single_event_sessions"),
+        F.avg("n").alias("avg_events"),
+        F.max("n").alias("max_events"),
+        F.avg("duration_ms").alias("avg_duration_ms"),
+    )
 
 
 GAP_SENSITIVITY_SQL = " UNION ALL ".join(
@@ -424,6 +432,82 @@ FROM sessions)"""
 )
 
 
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the visitors first seen on a day, how many came back on each later day.
+
+    A visitor is active on the dates on which their gap sessions start. Sessions
+    that start at 0 have lost their event time and are left out.
+    """
+    s = gap_sessions(spark, base_dir).where(F.col("start_ms") != 0)
+    active = s.select("user_id", utc_date(F.col("start_ms")).alias("day")).distinct()
+    cohort = F.min("day").over(Window.partitionBy("user_id"))
+    per_day = (
+        active.withColumn("cohort_date", cohort)
+        .groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("day_no"))
+        .agg(F.count(F.lit(1)).alias("visitors"))
+    )
+    size = F.max(F.when(F.col("day_no") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_date"))
+    return per_day.withColumn("cohort_size", size).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+
+
+VISITOR_RETENTION_SQL = f"""
+WITH {duck_gap_sessions_cte()},
+a AS (SELECT DISTINCT user_id, {duck_date("start_ms")} AS day FROM sessions WHERE start_ms <> 0),
+c AS (SELECT user_id, min(day) AS cohort_date FROM a GROUP BY user_id),
+z AS (SELECT cohort_date, count(*) AS cohort_size FROM c GROUP BY cohort_date)
+SELECT cohort_date, CAST(date_diff('day', cohort_date, day) AS INTEGER) AS day_no, count(*) AS visitors, cohort_size,
+       count(*) / cohort_size AS retention
+FROM a JOIN c USING (user_id) JOIN z USING (cohort_date) GROUP BY cohort_date, day, cohort_size
+"""
+
+
+def session_funnel_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per start date, sessions with a click after their first page view, and the time to it.
+
+    Each session's first view is joined to its clicks, so a session of any length is
+    spread over tasks. The median is exact, the lower middle value of an even number.
+    """
+    at = F.struct("ts_ms", "seq")
+    ev = gap.assign_gap_sessions(events(spark, base_dir))
+    session = ["user_id", "session_no"]
+    per = ev.groupBy(*session).agg(
+        F.min("ts_ms").alias("start_ms"), F.min(F.when(F.col("event_type") == EVENT_TYPES[0], at)).alias("view")
+    )
+    clicks = ev.where(F.col("event_type") == EVENT_TYPES[1]).select(*session, at.alias("at"))
+    first = (
+        clicks.join(per.select(*session, "view"), session)
+        .where(F.col("at") > F.col("view"))
+        .groupBy(*session)
+        .agg((F.min("at.ts_ms") - F.min("view.ts_ms")).alias("to_click"))
+    )
+    return (
+        per.join(first, session, "left")
+        .groupBy(utc_date(F.col("start_ms")).alias("start_date"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count("view").alias("viewed"),
+            F.count("to_click").alias("clicked"),
+            F.try_divide(F.count("to_click"), F.count("view")).alias("click_rate"),
+            F.avg("to_click").alias("avg_to_click_ms"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY to_click)").cast("long").alias("median_to_click_ms"),
+        )
+    )
+
+
+SESSION_FUNNEL_BY_DAY_SQL = f"""
+WITH {duck_gap_sessions_cte()},
+v AS (SELECT *, row_number() OVER (PARTITION BY user_id, session_no ORDER BY ts_ms, seq) AS i FROM ev_sess),
+f AS (SELECT user_id, session_no, min(ts_ms) AS start_ms, min(i) FILTER (WHERE event_type = 'PAGE_VIEW') AS vi,
+             min(ts_ms) FILTER (WHERE event_type = 'PAGE_VIEW') AS vt FROM v GROUP BY 1, 2),
+c AS (SELECT f.user_id, f.session_no, min(v.ts_ms) - min(f.vt) AS d FROM f JOIN v USING (user_id, session_no)
+      WHERE v.event_type = 'BUTTON_CLICK' AND v.i > f.vi GROUP BY 1, 2)
+SELECT {duck_date("start_ms")} AS start_date, count(*) AS sessions, count(vi) AS viewed, count(d) AS clicked,
+       CASE WHEN count(vi) > 0 THEN count(d) / count(vi) END AS click_rate, avg(d) AS avg_to_click_ms,
+       quantile_disc(d, 0.5) AS median_to_click_ms
+FROM f LEFT JOIN c USING (user_id, session_no) GROUP BY 1
+"""
+
+
 def approx_hourly_visitors(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct visitors per hour with HyperLogLog++ sketches."""
     ev = events(spark, base_dir)

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return the table read back, which plans may scan often at little cost."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 

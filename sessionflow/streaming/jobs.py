@@ -14,16 +14,19 @@ unless the session already chose one.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from sessionflow.config import FLUSH_MS, GAP_MS, run_dir
 from sessionflow.functions.ids import stable_id
-from sessionflow.functions.timeunits import MINUTE_MS, floor_to, message_ms
-from sessionflow.functions.wire import event_json
+from sessionflow.functions.timeunits import MINUTE_MS, floor_to, message_ms, utc_date
+from sessionflow.functions.wire import event_json, session_message
 from sessionflow.operators import decode, feed, gap
+from sessionflow.plans.messages import committed_start, from_offsets
 from sessionflow.sources import replay, store
 from sessionflow.sources.tables import MESSAGE_SCHEMA, VISITOR_EVENT_SCHEMA, read_messages, read_table, read_visitor_events
 from sessionflow.streaming.processor import EMISSION, TickSessionizer
@@ -44,6 +47,24 @@ def run_available(queries: Sequence[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
+def wait_for_batch(query: StreamingQuery, done: Callable[[StreamingQueryProgress], bool]) -> None:
+    """Wait until the query's latest finished batch satisfies ``done``; raise if the query fails.
+
+    Jobs on the wall clock start batches without new input too, so waiting for all batches would never end.
+    """
+    while not (query.lastProgress and done(query.lastProgress)):
+        if query.awaitTermination(0.2):
+            raise RuntimeError("the query was stopped")
+
+
+def stop_when_published(query: StreamingQuery, quiet_ms: int) -> None:
+    """Stop a job on the wall clock once its input is read and ``quiet_ms`` have passed after that."""
+    wait_for_batch(query, lambda p: p.numInputRows == 0)
+    end = datetime.now(UTC) + timedelta(milliseconds=quiet_ms)
+    wait_for_batch(query, lambda p: datetime.fromisoformat(p.timestamp) > end)
+    query.stop()
+
+
 def replay_legs(
     spark: SparkSession,
     table: DataFrame,
@@ -75,12 +96,20 @@ def _stream(spark: SparkSession, src: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(src)
 
 
-def _file_sink(df: DataFrame, root: str, name: str, mode: str = "append") -> StreamingQuery:
+def _table_stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
+    """A captured table as a stream. The pattern lets it be one file as well as a folder of files."""
+    return _stream(spark, f"{base_dir.rstrip('/')}/{name}.parquet*", schema)
+
+
+def _file_sink(
+    df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (), every: str | None = None
+) -> StreamingQuery:
+    """Write a stream to ``root/name``: what is available now, or a batch ``every`` interval until stopped."""
     return (
         df.writeStream.format("parquet")
-        .outputMode(mode)
+        .partitionBy(*partition_by)
         .option("checkpointLocation", f"{root}/checkpoints/{name}")
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start(f"{root}/{name}")
     )
 
@@ -102,9 +131,17 @@ def _archive_events(stream: DataFrame) -> DataFrame:
     ).withWatermark("arrival_ts", "1 millisecond").drop("arrival_ts")
 
 
-def _sessionize(events: DataFrame, order: Sequence[str], emit: str, with_events: bool, live: bool = False) -> DataFrame:
+def _sessionize(
+    events: DataFrame,
+    order: Sequence[str],
+    emit: str,
+    with_events: bool,
+    live: bool = False,
+    gap_ms: int = GAP_MS,
+    flush_ms: int = FLUSH_MS,
+) -> DataFrame:
     return events.groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=TickSessionizer(order=tuple(order), emit=emit, with_events=with_events, live=live),
+        statefulProcessor=TickSessionizer(tuple(order), gap_ms, flush_ms, emit, with_events, live),
         outputStructType=EMISSION,
         outputMode="Append",
         timeMode="ProcessingTime" if live else "EventTime",
@@ -178,91 +215,122 @@ def _quarantine_stream(classified: DataFrame) -> DataFrame:
     return decode.quarantine_rows(classified.where(~marker))
 
 
-def _feed_rows(emissions: DataFrame) -> DataFrame:
-    from sessionflow.functions.wire import session_message
+def _feed_messages(emissions: DataFrame) -> DataFrame:
+    """Emissions as unkeyed messages. An unchanged session repeats its value, so the tick tells them apart."""
+    value = session_message(F.col("events"), F.col("last_event_ms"), F.col("status"), F.col("session_id"))
+    return emissions.select(F.lit(None).cast("binary").alias("key"), value.alias("value"), "tick_ms")
 
-    return emissions.select(
-        "session_id",
-        "user_id",
-        "tick_ms",
-        "status",
-        "event_count",
-        "last_event_ms",
-        session_message(F.col("events"), F.col("last_event_ms"), F.col("status"), F.col("session_id")).alias("value"),
-    )
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that ``sessionizer_queries`` published below ``root``, without copies, decoded."""
+    sent = spark.read.schema("key BINARY, value STRING, tick_ms BIGINT").parquet(f"{root}/feed")
+    sent = sent.dropDuplicates(["tick_ms", "value"])
+    return feed.parse_feed(sent.withColumn("timestamp", F.timestamp_millis("tick_ms")))
 
 
-def sessionizer_queries(spark: SparkSession, messages: DataFrame, root: str, emit: str = "all") -> list[StreamingQuery]:
-    """Start the sessionizer on a stream of raw messages.
+def sessionizer_queries(
+    spark: SparkSession,
+    messages: DataFrame,
+    root: str,
+    emit: str = "all",
+    live: bool = False,
+    every: str | None = None,
+    gap_ms: int = GAP_MS,
+    flush_ms: int = FLUSH_MS,
+) -> list[StreamingQuery]:
+    """Start the sessionizer on a stream of raw messages, as the message queue's source returns them.
 
     Two queries share the source: one quarantines rejected messages, one
-    decodes, keeps per-visitor session state and the tick phase, and writes
-    every emission with its JSON message to the feed folder. Both checkpoint
+    decodes, keeps per-visitor session state and the tick phase, and publishes
+    every emission as a message to the feed folder. Both checkpoint
     their source offsets (and the state) under ``root``.
+
+    With ``live`` an event arrives when the job reads it and ticks follow the
+    wall clock, also without new input; else arrival is the message time, for
+    replays. ``every`` (such as ``"1 second"``) runs batches until the queries
+    are stopped; without it they end once they have read what is available.
     """
     use_rocksdb(spark)
-    classified = decode.classify_messages(messages)
-    quarantine = _file_sink(_quarantine_stream(classified), root, "quarantine")
-    emissions = _sessionize(_decoded_for_sessions(classified), ("partition", "offset"), emit, True)
-    feed_q = _file_sink(_feed_rows(emissions), root, "feed")
-    return [quarantine, feed_q]
+    classified = decode.classify_messages(messages.withColumn("arrival_ms", message_ms(F.col("timestamp"))))
+    quarantine = _file_sink(_quarantine_stream(classified), root, "quarantine", every=every)
+    events = _decoded_for_sessions(classified)
+    emissions = _sessionize(events, ("partition", "offset"), emit, True, live, gap_ms, flush_ms)
+    return [quarantine, _file_sink(_feed_messages(emissions), root, "feed", every=every)]
 
 
-def _raw_replay(spark: SparkSession, base_dir: str, job: str, legs: int) -> str:
+def _raw_replay(spark: SparkSession, base_dir: str, job: str, legs: int) -> DataFrame:
     root = run_dir(spark, job)
     replay_legs(
         spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
-        lambda src: sessionizer_queries(spark, _raw_stream(spark, src), root), legs=legs,
+        lambda src: sessionizer_queries(spark, _stream(spark, src, MESSAGE_SCHEMA), root), legs=legs,
     )
-    return root
+    return read_published(spark, root)
+
+
+FEED_COLUMNS = ["user_id", "tick_ms", "status", "event_count", "last_event_ms", "value"]
 
 
 def sessionize_stream(spark: SparkSession, base_dir: str, legs: int = 1) -> DataFrame:
     """The project's job: raw topic in, minute snapshots and CLOSED rows out."""
-    root = _raw_replay(spark, base_dir, "sessionize_stream", legs)
-    return spark.read.parquet(f"{root}/feed")
+    return _raw_replay(spark, base_dir, "sessionize_stream", legs).select("session_id", *FEED_COLUMNS)
 
 
 def sessionize_restart(spark: SparkSession, base_dir: str, legs: int = 4) -> DataFrame:
-    """The sessionizer stopped after several batches and resumed from its checkpoint.
-
-    Rows a restart publishes again are removed by (visitor, tick).
-    """
-    root = _raw_replay(spark, base_dir, "sessionize_restart", legs)
-    return spark.read.parquet(f"{root}/feed").dropDuplicates(["user_id", "tick_ms"])
+    """The sessionizer stopped after several batches and resumed from its checkpoint."""
+    return _raw_replay(spark, base_dir, "sessionize_restart", legs).select("session_id", *FEED_COLUMNS)
 
 
 def stream_publish(spark: SparkSession, base_dir: str, legs: int = 2) -> DataFrame:
-    """Publish the sessionizer's emissions as unkeyed JSON messages.
+    """Publish the sessionizer's emissions as unkeyed JSON messages, and decode what was published."""
+    return _raw_replay(spark, base_dir, "stream_publish", legs).select(*FEED_COLUMNS)
 
-    The feed folder is an exactly-once file sink of (null key, value)
-    messages plus the tick; the result is its distinct messages decoded.
-    Unchanged OPEN snapshots of later ticks share a body, so copies are
-    recognised by body and tick together.
+
+def live_visitor_totals(
+    spark: SparkSession, base_dir: str, group: str | None = None, gap_ms: int = GAP_MS, flush_ms: int = FLUSH_MS
+) -> DataFrame:
+    """Run the job on the wall clock over the raw topic, and count what it published per visitor.
+
+    Starts from the earliest message, or from the committed offsets of ``group``. The
+    job itself has no end; here it is stopped one flush after all input is read, when
+    every event has been published. Counts come from the last snapshot of each session.
     """
-    root = _raw_replay(spark, base_dir, "stream_publish", legs)
-    msgs = spark.read.parquet(f"{root}/feed").select(
-        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "tick_ms"
+    root = run_dir(spark, "live_visitor_totals")
+    topic = _table_stream(spark, base_dir, "raw_events", MESSAGE_SCHEMA)
+    if group:
+        topic = from_offsets(topic, committed_start(spark, base_dir, group))
+    quarantine, sessions = sessionizer_queries(
+        spark, topic, root, live=True, every="1 second", gap_ms=gap_ms, flush_ms=flush_ms
+    )
+    stop_when_published(sessions, flush_ms)
+    quarantine.processAllAvailable()
+    quarantine.stop()
+    last = F.max_by(F.struct("user_id", "event_count", "click_count", "last_event_ms"), "tick_ms")
+    return (
+        read_published(spark, root).groupBy("session_id").agg(last.alias("s")).groupBy("s.user_id").agg(
+            F.sum("s.event_count").alias("events"),
+            F.sum("s.click_count").alias("clicks"),
+            F.max("s.last_event_ms").alias("last_event_ms"),
+            F.count(F.lit(1)).alias("sessions"),
+        )
     )
-    parsed = feed.parse_feed(msgs.withColumn("timestamp", F.timestamp_millis(F.col("tick_ms"))).withColumn(
-        "partition", F.lit(0)).withColumn("offset", F.lit(0).cast("long")))
-    return parsed.where(F.col("readable")).select(
-        "user_id", "tick_ms", "status", "event_count", "last_event_ms", F.col("value").cast("string").alias("value")
-    ).dropDuplicates(["tick_ms", "value"])
 
 
 # Ingest, validation and archive ----------------------------------------------------------
 
 
-def stream_ingest(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
-    """Read the raw topic as a stream with the source's fixed schema, exactly once."""
+def stream_ingest(spark: SparkSession, base_dir: str, legs: int = 3, group: str | None = None) -> DataFrame:
+    """Read the raw topic as a stream with the source's fixed schema, exactly once.
+
+    Starts from the earliest message; with ``group`` from that consumer group's
+    committed offsets, and at the log's end where it has none.
+    """
     root = run_dir(spark, "stream_ingest")
 
     def start(src: str):
         m = _raw_stream(spark, src)
-        out = m.where(~replay.is_end_marker(m, "user_id")).select(
-            "partition", "offset", F.col("key").cast("string").alias("key"), "value", "arrival_ms"
-        )
+        if group:
+            m = from_offsets(m, committed_start(spark, base_dir, group))
+        out = m.select("partition", "offset", F.col("key").cast("string").alias("key"), "value", "arrival_ms")
         return [_file_sink(out, root, "messages")]
 
     replay_legs(spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
@@ -270,38 +338,32 @@ def stream_ingest(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFram
     return spark.read.parquet(f"{root}/messages")
 
 
-def _validation_queries(spark: SparkSession, src: str, root: str, partition_by_date: bool) -> list[StreamingQuery]:
-    classified = decode.classify_messages(_raw_stream(spark, src))
-    events = classified.where(F.col("outcome") == decode.ACCEPTED).select(*decode.EVENT_COLUMNS)
-    quarantine = _file_sink(_quarantine_stream(classified), root, "quarantine")
-    if partition_by_date:
-        archive = (
-            events.withColumn("arrival_date", F.to_date(F.timestamp_millis("arrival_ms")))
-            .writeStream.format("parquet")
-            .partitionBy("arrival_date")
-            .option("checkpointLocation", f"{root}/checkpoints/archive")
-            .trigger(availableNow=True)
-            .start(f"{root}/archive")
-        )
-    else:
-        archive = _file_sink(events, root, "events")
-    return [quarantine, archive]
+def _validated(spark: SparkSession, base_dir: str, job: str, legs: int) -> DataFrame:
+    """Stream the raw topic into one table by outcome and arrival date.
+
+    Its part ``outcome=rejected`` is the quarantine, with bytes and reasons. One
+    query writes all outcomes, so each message is decoded once.
+    """
+    root = run_dir(spark, job)
+
+    def start(src: str):
+        rows = decode.storable(decode.classify_messages(_raw_stream(spark, src)))
+        rows = rows.withColumn("arrival_date", utc_date(F.col("arrival_ms")))
+        return [_file_sink(rows, root, "messages", ["outcome", "arrival_date"])]
+
+    replay_legs(spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
+                start, legs=legs, end_marker=False)
+    return spark.read.parquet(f"{root}/messages").where(F.col("outcome") == decode.ACCEPTED)
 
 
 def stream_validate(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
     """Validate the raw topic as it streams: typed events on, rejects quarantined."""
-    root = run_dir(spark, "stream_validate")
-    replay_legs(spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
-                lambda src: _validation_queries(spark, src, root, False), legs=legs, end_marker=False)
-    return spark.read.parquet(f"{root}/events")
+    return _validated(spark, base_dir, "stream_validate", legs).select(*decode.EVENT_COLUMNS)
 
 
 def archive_events(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
     """Ingest job: validated events appended to an archive partitioned by arrival date."""
-    root = run_dir(spark, "archive_events")
-    replay_legs(spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
-                lambda src: _validation_queries(spark, src, root, True), legs=legs, end_marker=False)
-    return spark.read.parquet(f"{root}/archive").select(*decode.EVENT_COLUMNS, "arrival_date")
+    return _validated(spark, base_dir, "archive_events", legs).select(*decode.EVENT_COLUMNS, "arrival_date")
 
 
 # Gap sessions as a stream ----------------------------------------------------------------
@@ -376,40 +438,12 @@ def stream_live_clock_feed(
     the output depends on timing; short limits let a run show both OPEN
     snapshots and closes.
     """
-    import time
-
     use_rocksdb(spark)
     root = run_dir(spark, "stream_live_clock_feed")
-    src = f"{root}/input"
-    read_visitor_events(spark, base_dir).write.parquet(src)
-    s = _stream(spark, src, VISITOR_EVENT_SCHEMA)
-    ev = s.select(
-        "user_id",
-        "seq",
-        "arrival_ms",
-        F.coalesce(F.col("ts_ms"), F.col("arrival_ms")).alias("ts_ms"),
-        event_json(F.coalesce(F.col("ts_ms"), F.col("arrival_ms")), F.col("user_id"), F.col("event_type")).alias(
-            "event_json"
-        ),
-        stable_id(F.lit("live"), F.col("user_id"), F.col("seq")).alias("candidate_id"),
-    )
-    out = ev.groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=TickSessionizer(order=("seq",), gap_ms=gap_ms, flush_ms=flush_ms, with_events=False, live=True),
-        outputStructType=EMISSION,
-        outputMode="Append",
-        timeMode="ProcessingTime",
-    )
-    q = (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/checkpoints/feed")
-        .trigger(processingTime="500 milliseconds")
-        .start(f"{root}/feed")
-    )
-    q.processAllAvailable()
-    # All input is read. Events dated ahead keep their sessions open; the others close within the gap and a flush.
-    time.sleep((gap_ms + flush_ms) / 1000)
-    q.processAllAvailable()
-    q.stop()
+    s = _table_stream(spark, base_dir, "visitor_events", VISITOR_EVENT_SCHEMA)
+    out = _sessionize(_archive_events(s), ("seq",), "all", False, True, gap_ms, flush_ms)
+    # Events dated ahead keep their sessions open; the others close within the gap and a flush.
+    stop_when_published(_file_sink(out, root, "feed", every="500 milliseconds"), gap_ms + flush_ms)
     return spark.read.schema(EMISSION).parquet(f"{root}/feed").drop("events", "first_arrival_ms")
 
 
@@ -497,33 +531,21 @@ def stream_session_upsert(spark: SparkSession, base_dir: str, legs: int = 3) ->
 def live_open_sessions_by_minute(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
     """Per minute of the feed: sessions reported open, closed, and messages.
 
-    A streaming aggregation per minute keeps the sets of session ids seen
-    OPEN and CLOSED (bounded by the sessions of one minute); each batch
-    rewrites the result table with the updated minutes.
+    Each batch adds its own counts by minute, session and status, and a replayed
+    batch replaces them; so the job keeps no state, and late copies count in their minute.
     """
-    use_rocksdb(spark)
     root = run_dir(spark, "live_open_sessions_by_minute")
     table = f"{root}/minutes"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        minute = floor_to(F.col("emitted_ms"), MINUTE_MS).alias("minute_start")
+        counts = batch.groupBy(minute, "session_id", "status").agg(F.count(F.lit(1)).alias("messages"))
+        counts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     def start(src: str):
-        p = _feed_stream(spark, src).where(F.col("readable"))
-        agg = p.groupBy(floor_to(F.col("emitted_ms"), MINUTE_MS).alias("minute_start")).agg(
-            F.collect_set(F.when(F.col("status") == "OPEN", F.col("session_id"))).alias("o"),
-            F.collect_set(F.when(F.col("status") == "CLOSED", F.col("session_id"))).alias("c"),
-            F.count(F.lit(1)).alias("messages"),
-        )
-        out = agg.select(
-            "minute_start",
-            F.size("o").cast("long").alias("open_sessions"),
-            F.size("c").cast("long").alias("closed_sessions"),
-            "messages",
-        )
         q = (
-            out.writeStream.outputMode("complete")
-            .foreachBatch(write)
+            _feed_stream(spark, src).where(F.col("readable"))
+            .writeStream.foreachBatch(add)
             .option("checkpointLocation", f"{root}/checkpoints/minutes")
             .trigger(availableNow=True)
             .start()
@@ -531,4 +553,8 @@ def live_open_sessions_by_minute(spark: SparkSession, base_dir: str, legs: int =
         return [q]
 
     _replay_feed(spark, base_dir, root, start, legs)
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).groupBy("minute_start").agg(
+        F.count_distinct(F.when(F.col("status") == "OPEN", F.col("session_id"))).alias("open_sessions"),
+        F.count_distinct(F.when(F.col("status") == "CLOSED", F.col("session_id"))).alias("closed_sessions"),
+        F.sum("messages").alias("messages"),
+    )

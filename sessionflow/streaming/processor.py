@@ -59,6 +59,10 @@ EMISSION = StructType(
 )
 EMISSION_COLUMNS = [f.name for f in EMISSION.fields]
 
+# Size at which a frame of emissions is handed on, in characters, and what a row counts beside its events.
+FRAME_CHARS = 8_000_000
+FRAME_ROW = 200
+
 
 class TickSessionizer(StatefulProcessor):
     """Emits each visitor's open session at every tick, and once as CLOSED.
@@ -104,31 +108,27 @@ class TickSessionizer(StatefulProcessor):
     def _tick_ms(self, h) -> int:
         return h["a0"] + h["next_k"] * self.flush_ms
 
-    def _fire(self, user, h, out) -> None:
+    def _fire(self, user, h) -> Iterator[tuple]:
         """Play the tick ``next_k``: emit the open session, maybe close it."""
         t = self._tick_ms(h)
         closed = t - h["last_ts"] >= self.gap_ms
-        status = "CLOSED" if closed else "OPEN"
         if self.emit == "all" or closed:
-            events = None
-            if self.with_events:
-                events = "[" + ",".join(r[0] for r in self.events.get()) + "]"
-            out.append(
-                (user, t, h["session_no"], status, h["count"], h["last_ts"], h["session_id"], h["first_arrival"], events)
+            if self.with_events and self.text is None:
+                self.text = "[" + ",".join(r[0] for r in self.events.get()) + "]"
+            status = "CLOSED" if closed else "OPEN"
+            yield (
+                user, t, h["session_no"], status, h["count"], h["last_ts"], h["session_id"], h["first_arrival"], self.text
             )
         h["next_k"] += 1
         if closed:
-            h["open"] = False
-            h["session_id"] = None
-            h["last_ts"] = None
-            h["count"] = 0
-            h["first_arrival"] = None
+            h.update(open=False, session_id=None, last_ts=None, count=0, first_arrival=None)
             self.events.clear()
+            self.text = None
 
-    def _play_until(self, user, h, limit_ms: int, out, inclusive: bool = True) -> None:
+    def _play_until(self, user, h, limit_ms: int) -> Iterator[tuple]:
         """Play due ticks at or before ``limit_ms`` while a session is open."""
-        while h["open"] and (self._tick_ms(h) <= limit_ms if inclusive else self._tick_ms(h) < limit_ms):
-            self._fire(user, h, out)
+        while h["open"] and self._tick_ms(h) <= limit_ms:
+            yield from self._fire(user, h)
         if not h["open"] and self._tick_ms(h) <= limit_ms:
             # No session: the phase continues without emissions.
             k = (limit_ms - h["a0"]) // self.flush_ms
@@ -142,80 +142,77 @@ class TickSessionizer(StatefulProcessor):
             h["timer"] = self._tick_ms(h)
             self.handle.registerTimer(h["timer"])
 
-    def _frame(self, out) -> Iterator[pd.DataFrame]:
-        if out:
-            yield pd.DataFrame(out, columns=EMISSION_COLUMNS)
+    def _frames(self, rows: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+        """Hand emissions on in frames of bounded size, since each carries its session's events."""
+        frame, size = [], 0
+        for row in rows:
+            frame.append(row)
+            size += FRAME_ROW + len(row[-1] or "")
+            if size >= FRAME_CHARS:
+                yield pd.DataFrame(frame, columns=EMISSION_COLUMNS)
+                frame, size = [], 0
+        if frame:
+            yield pd.DataFrame(frame, columns=EMISSION_COLUMNS)
 
     # -- callbacks -------------------------------------------------------------
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if user is None:
+        if key[0] is None:
             return iter(())
-        pdf = pd.concat(list(rows), ignore_index=True)
+        events = pd.concat(list(rows), ignore_index=True)
         if self.live:
-            now = timerValues.getCurrentProcessingTimeInMs()
-            pdf["arrival_ms"] = now
-        pdf = pdf.sort_values(["arrival_ms", *self.order], kind="stable")
+            events["arrival_ms"] = timerValues.getCurrentProcessingTimeInMs()
+        return self._frames(self._take(key[0], events.sort_values(["arrival_ms", *self.order], kind="stable")))
+
+    def _take(self, user, events: pd.DataFrame) -> Iterator[tuple]:
+        """Add events in arrival order, playing the ticks that are due before each."""
         h = self._load()
-        out: list = []
+        self.text = None
         new_events: list = []
-        for r in pdf.itertuples(index=False):
+        for r in events.itertuples(index=False):
             arrival = int(r.arrival_ms)
             if h is None:
-                h = {
-                    "a0": arrival,
-                    "next_k": 1,
-                    "session_no": 0,
-                    "open": False,
-                    "session_id": None,
-                    "last_ts": None,
-                    "count": 0,
-                    "first_arrival": None,
-                    "timer": None,
-                }
-            if new_events and self._tick_ms(h) <= arrival and h["open"]:
+                h = {**dict.fromkeys(HEADER.fieldNames()), "a0": arrival, "next_k": 1, "session_no": 0, "open": False, "count": 0}
+            if new_events and self._tick_ms(h) <= arrival:
                 self.events.appendList(new_events)
                 new_events = []
-            self._play_until(user, h, arrival, out)
+            yield from self._play_until(user, h, arrival)
             ts = int(r.ts_ms)
-            if not h["open"]:
-                h["open"] = True
-                h["session_no"] += 1
-                h["session_id"] = r.candidate_id
-                h["last_ts"] = ts
-                h["count"] = 0
-                h["first_arrival"] = arrival
-            else:
+            if h["open"]:
                 h["last_ts"] = max(h["last_ts"], ts)
+            else:
+                h.update(open=True, session_id=r.candidate_id, last_ts=ts, count=0, first_arrival=arrival)
+                h["session_no"] += 1
             h["count"] += 1
             if self.with_events:
                 new_events.append((r.event_json,))
+                self.text = None
         if new_events:
             self.events.appendList(new_events)
         self._rearm(h)
         self._save(h)
-        return self._frame(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        h = self._load()
-        if h is None:
-            return iter(())
         if self.live:
             now = timerValues.getCurrentProcessingTimeInMs()
         else:
             now = timerValues.getCurrentWatermarkInMs()
-        out: list = []
+        return self._frames(self._expire(key[0], now))
+
+    def _expire(self, user, now: int) -> Iterator[tuple]:
+        """Play the ticks due by ``now``, or all that are left once the input has ended."""
+        h = self._load()
+        if h is None:
+            return
+        self.text = None
         h["timer"] = None
         if not self.live and now >= END_OF_INPUT_MS:
             while h["open"]:
-                self._fire(user, h, out)
+                yield from self._fire(user, h)
         else:
-            self._play_until(user, h, now, out)
+            yield from self._play_until(user, h, now)
         self._rearm(h)
         self._save(h)
-        return self._frame(out)
 
     def close(self) -> None:
         pass

@@ -1,5 +1,10 @@
 """Jobs that write tables, and streaming jobs against their batch forms."""
 
+import time
+
+import pytest
+from pyspark.sql import functions as F
+
 from compare import data_dir, rows_of
 from sessionflow.plans import feed, jobs, messages, ticks, visitors
 from sessionflow.streaming import jobs as streams
@@ -11,8 +16,6 @@ def _same(a, b):
 
 
 def test_upsert_rerun_of_a_day_is_a_no_op(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     base = data_dir("sf0.001")
     table = str(tmp_path / "sessions")
     out = jobs.upsert_sessions(spark, base, table)
@@ -24,8 +27,6 @@ def test_upsert_rerun_of_a_day_is_a_no_op(spark, tmp_path):
 
 
 def test_days_may_be_merged_in_any_order(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     msgs = feed.messages(spark, data_dir("sf0.001"))
     table = str(tmp_path / "sessions")
     days = [r[0] for r in msgs.select(F.to_date("timestamp")).distinct().collect()]
@@ -58,3 +59,94 @@ def test_stream_validate_equals_decode(spark):
 def test_streamed_dedupe_keeps_the_earliest_copy(spark):
     base = data_dir("sf0.001")
     assert _same(streams.stream_feed_dedupe(spark, base), feed.feed_dedupe(spark, base))
+
+
+@pytest.mark.parametrize("streamed, batch", [
+    (streams.stream_closed_sessions, ticks.closed_sessions),
+    (streams.stream_gap_sessions, visitors.gap_sessions),
+    (streams.stream_session_upsert, feed.latest_session_state),
+])
+def test_streamed_tables_equal_batch(spark, streamed, batch):
+    base = data_dir("sf0.001")
+    assert _same(streamed(spark, base), batch(spark, base))
+
+
+def test_published_messages_hold_every_emission(spark):
+    base = data_dir("sf0.001")
+    sent = streams.stream_publish(spark, base)
+    assert _same(sent, jobs.replay_session_feed(spark, base).select(*sent.columns))
+
+
+def test_archive_holds_decoded_events_by_date(spark):
+    base = data_dir("sf0.001")
+    assert _same(streams.archive_events(spark, base).drop("arrival_date"), messages.decode_events(spark, base))
+
+
+def test_ingest_starts_at_the_chosen_offsets(spark):
+    base = data_dir("sf0.001")
+    whole = streams.stream_ingest(spark, base)
+    assert whole.count() == whole.select("partition", "offset").distinct().count() == messages.read_messages(spark, base).count()
+    resumed = streams.stream_ingest(spark, base, group="sessionizer-old").select("partition", "offset", "arrival_ms", "value")
+    assert _same(resumed, messages.resume_from_committed(spark, base, "sessionizer-old"))
+
+
+def test_open_sessions_by_minute(spark):
+    base = data_dir("sf0.001")
+    got = streams.live_open_sessions_by_minute(spark, base).toPandas()
+    m = F.floor(F.col("emitted_ms") / 60_000) * 60_000
+    snaps = feed.snapshots(spark, base).select(m.alias("minute_start"), "status", "session_id").toPandas()
+    for minute, rows in snaps.groupby("minute_start"):
+        own = got[got.minute_start == minute].iloc[0]
+        count = rows.groupby("status").session_id.nunique()
+        assert (own.open_sessions, own.closed_sessions, own.messages) == (count.get("OPEN", 0), count.get("CLOSED", 0), len(rows))
+    assert len(got) == snaps.minute_start.nunique()
+
+
+def test_second_start_goes_on_from_the_first_commit(spark, tmp_path):
+    base, commits = data_dir("sf0.001"), str(tmp_path / "offsets")
+    assert messages.resume_from_committed(spark, base, "sessionizer-old", commit_dir=commits).count() > 0
+    assert messages.resume_from_committed(spark, base, "sessionizer-old", commit_dir=commits).count() == 0
+
+
+def test_live_job_opens_and_closes_a_session(spark, tmp_path):
+    # Made-up click of one visitor; the limits are short so that the wall clock closes the session.
+    now = int(time.time() * 1000)
+    body = f'{{"timestamp": {now + 4000}, "userId": "a", "eventType": "BUTTON_CLICK"}}'.encode()
+    row = spark.createDataFrame([(None, body, "t", 0, 0, now)], "key binary, value binary, topic string, partition int, offset long, ms long")
+    topic = row.withColumn("timestamp", F.timestamp_millis("ms")).withColumn("timestampType", F.lit(0)).drop("ms")
+    topic.write.parquet(str(tmp_path / "raw_events.parquet"))
+    root = str(tmp_path / "job")
+    stream = spark.readStream.schema(topic.schema).parquet(str(tmp_path / "raw_events.parquet"))
+    rejects, sessions = streams.sessionizer_queries(
+        spark, stream, root, live=True, every="500 milliseconds", gap_ms=12_000, flush_ms=2_000
+    )
+    streams.stop_when_published(sessions, 18_000)
+    rejects.stop()
+    sent = [r.status for r in streams.read_published(spark, root).orderBy("tick_ms").collect()]
+    assert sent[0] == "OPEN" and sent[-1] == "CLOSED" and sent.count("CLOSED") == 1
+
+
+def test_live_clock_feed_ends_with_closed_sessions(spark):
+    last = streams.stream_live_clock_feed(spark, data_dir("sf0.001")).groupBy("user_id", "session_no").agg(
+        F.max_by("status", "tick_ms").alias("status")
+    )
+    assert last.where("status = 'CLOSED'").count() > 0
+
+
+def test_live_job_publishes_every_event_once(spark):
+    base = data_dir("sf0.001")
+    got = streams.live_visitor_totals(spark, base, flush_ms=5_000).drop("sessions")
+    events = messages.decode_events(spark, base)
+    assert _same(got, events.groupBy("user_id").agg(
+        F.count("*").alias("events"), F.count_if(F.col("event_type") == "BUTTON_CLICK").alias("clicks"),
+        F.max("ts_ms").alias("last_event_ms"),
+    ))
+
+
+def test_heavy_visitors_are_found_within_the_error(spark):
+    base = data_dir("sf0.01")
+    counts = messages.decode_events(spark, base).groupBy("user_id").count().toPandas().set_index("user_id")["count"]
+    n = counts.sum()
+    got = {r.user_id: r.events_est for r in messages.approx_heavy_visitors(spark, base).collect()}
+    assert set(counts[counts >= 0.01 * n].index) <= set(got)
+    assert all(abs(est - counts[u]) <= 0.001 * n and counts[u] >= 0.005 * n for u, est in got.items())

@@ -96,3 +96,18 @@ def test_each_session_has_one_closed_row_last(spark, sf001):
     closed = snaps.where("status = 'CLOSED'").select("user_id", "session_no", "tick_ms")
     assert closed.count() == per.count()
     assert per.join(closed, ["user_id", "session_no"]).where("tick_ms != last_tick").count() == 0
+
+
+def test_extreme_event_times_leave_other_sessions_alone(spark):
+    # Made-up events: two visitors whose clocks are broken, and one whose clock is right.
+    df = _events(spark, {"a": [(0, 2**63 - 1), (5, 5)], "b": [(0, -(2**63)), (9, 9)], "c": [(0, 0)]})
+    s = {(r.user_id, r.session_no): r for r in tick.tick_sessions(tick.assign_ticks(df)).collect()}
+    assert s["c", 1].close_ms == 1_800_000 and s["a", 1].last_event_ms == 2**63 - 1
+    assert s["a", 1].event_count == s["b", 1].event_count == 2
+    assert gap.gap_sessions(df).count() == 5
+
+
+def test_ticks_of_a_far_dated_event_are_expanded_in_blocks(spark):
+    df = _events(spark, {"a": [(0, 200_000 * 60_000)]})
+    snaps = tick.snapshots(tick.assign_ticks(df))
+    assert snaps.count() == snaps.select("tick_ms").distinct().count() == 200_030
