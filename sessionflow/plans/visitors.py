@@ -410,7 +410,8 @@ def gap_sensitivity(spark: SparkSession, base_dir: str, gaps_ms=SENSITIVITY_GAPS
     ]
     sessions = (
         buckets.withColumn("away", away)
-        .select("user_id", "min_ts", "max_ts", "n", F.inline(F.array(*numbers)))
+        .withColumn("limits", F.array(*numbers))
+        .select("user_id", "min_ts", "max_ts", "n", F.inline("limits"))
         .groupBy("user_id", "gap_ms", "session")
         .agg(F.sum("n").alias("n"), (F.max("max_ts") - F.min("min_ts")).alias("duration_ms"))
     )
