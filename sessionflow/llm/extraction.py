@@ -2,9 +2,10 @@
 
 A page is read as blocks of text. The first pass decides what it can: blocks in menus, footers,
 forms, adverts and the like are out; of the others, long blocks with many stop words are in,
-and blocks that are mostly links are out. The second pass gives each block left, mostly short
-ones, the label of the nearest decided block, or keeps it if an article begins or ends nearer.
-A block that is out for where it stands says nothing about its neighbours.
+and blocks that are mostly links are out. The second pass gives headings the label of their section, and
+each other block left, mostly short ones, the label of the nearest decided block, or keeps it if an article
+begins or ends nearer. A block that is out for where it stands says nothing about its neighbours. An article
+without any block that is in, such as a poem or one in a language without stop words here, keeps all that is not out.
 
 Defined results: null and empty html, and pages without main text, give an empty text; repeated rows give
 repeated results. Extra columns are ignored.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,16 +53,24 @@ BESIDE_NAMES = frozenset(
     """.split()
 )
 MAIN_NAMES = frozenset("article content entry main post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+class Place(NamedTuple):
+    """``region`` numbers the article it stands in (0: none)."""
+
+    tag: str = ""
+    beside: bool = False
+    region: int = 0
 
 
 @dataclass
 class Block:
-    """``region`` numbers the article it stands in (0: none); ``label`` is in, out, or not decided."""
+    """``label`` is in, out, or not decided."""
 
     text: str
     links: int
-    beside: bool
-    region: int
+    place: Place
     label: bool | None = None
 
 
@@ -68,12 +78,12 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     text: list[str] = []
     links = at = regions = anchor = 0
-    stack = [("", False, 0)]  # element, beside the main text, region
+    stack = [Place()]
 
     def close() -> None:
         nonlocal links
         if whole := " ".join(unescape("".join(text)).split()):
-            out.append(Block(whole, links, *stack[-1][1:]))
+            out.append(Block(whole, links, stack[-1]))
         text.clear()
         links = 0
 
@@ -100,7 +110,7 @@ def blocks(html: str) -> list[Block]:
         if tag in EMPTY or tag in LOOSE:
             continue
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
                 del stack[depth:]
             continue
@@ -112,17 +122,17 @@ def blocks(html: str) -> list[Block]:
         elif main and not region:
             regions += 1
             region = regions
-        stack.append((tag, beside, region))
+        stack.append(Place(tag, beside, region))
     add(html[at:])
     close()
     return out
 
 
 def _decide(b: Block) -> bool | None:
-    if b.beside:
-        return False
-    if b.links > LINK_SHARE * len(b.text) and not b.region:
+    if b.place.beside:
         return False
+    if b.links > LINK_SHARE * len(b.text):
+        return None if b.place.tag in HEADINGS else False
     if len(b.text) >= LONG_CHARS:
         words = _WORD.findall(b.text.lower())
         if sum(map(STOP_WORDS.__contains__, words)) >= STOP_SHARE * len(words):
@@ -130,6 +140,20 @@ def _decide(b: Block) -> bool | None:
     return None
 
 
+def _head(run: list[Block]) -> None:
+    """Label undecided headings by their sections: in if a block there is, out if all are out."""
+    sections: dict[str, set[bool | None]] = {h: set() for h in HEADINGS}
+    for b in reversed(run):
+        tag = b.place.tag
+        if tag in HEADINGS and b.label is None:
+            b.label = True if True in sections[tag] else False if sections[tag] == {False} else None
+        for h, labels in sections.items():
+            if tag in HEADINGS and h >= tag:
+                labels.clear()
+            else:
+                labels.add(b.label)
+
+
 def _inherit(run: list[Block], edge: bool | None) -> None:
     """Label the undecided blocks of a run by the nearest decided one; ``edge`` is the label beyond both ends."""
     near = [(len(run) + 1, True)] * len(run)
@@ -151,9 +175,13 @@ def main_text(html: str) -> str:
         b.label = _decide(b)
     regions: dict[int, list[Block]] = {}
     for b in found:
-        if not b.beside:  # blocks of one article, or of none, are neighbours
-            regions.setdefault(b.region, []).append(b)
+        if not b.place.beside:  # blocks of one article, or of none, are neighbours
+            regions.setdefault(b.place.region, []).append(b)
     for region, run in regions.items():
+        _head(run)
+        if region and not any(b.label for b in run):
+            for b in run:
+                b.label = b.label is None
         _inherit(run, True if region else None)
     return " ".join(b.text for b in found if b.label)
 

@@ -81,3 +81,15 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert extraction.main_text(plain) == want
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (None, "u", ""), (3, "u", "<p <")], "page_id long, url string, html string")
     assert sorted(r.n_chars for r in extraction.extract(pages).collect()) == [0, 0, 0, len(want)]
+
+
+STORY = "The story of the man and the dog is told in this long paragraph, which has all the words that it needs."
+MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport and all of the other things that are on this site for you</a></ul>"
+
+
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", '<div id="content">{}</div>', "<article>{}</article>"])
+def test_link_lists_in_a_wrapper_around_the_page_are_left_out(wrapper):
+    page = f"{MENU}<p>Skip to text</p>{MENU}<h1><a href=/1>Title</a></h1><p><a href=/me>Me</a></p><p>{STORY}</p><p>Short.</p><h2>More</h2>{MENU}"
+    assert extraction.main_text(wrapper.format(page)) == f"Title {STORY} Short."
+    # Without stop words, what is not a link is kept.
+    assert extraction.main_text(wrapper.format(f"{MENU}<h1>Ода</h1><p>Один</p><p>{'Слово ' * 20}</p>")) == "Ода Один " + ("Слово " * 20).strip()
