@@ -7,6 +7,9 @@ each other block left, mostly short ones, the label of the nearest decided block
 begins or ends nearer. A block that is out for where it stands says nothing about its neighbours. An article
 without any block that is in, such as a poem or one in a language without stop words here, keeps all that is not out.
 
+An article inside a form or an element named like a sidebar may be the main text, in a wrapper around the
+page, or a comment or teaser. It is kept if it has more text than all that was kept outside such elements.
+
 Defined results: null and empty html, and pages without main text, give an empty text; repeated rows give
 repeated results. Extra columns are ignored.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +38,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORD = re.compile(r"\w+")
 # Elements whose content is never text of the page.
 SILENT = frozenset("script style noscript template svg math iframe object canvas audio video select textarea button title".split())
+# Those of them that a slash at the end of the tag closes.
+DRAWN = frozenset("svg math".split())
 # Elements that stay within a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -42,7 +48,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that an end tag may leave open.
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 ARTICLE = frozenset("article main".split())
-BESIDE = frozenset("nav footer aside form dialog menu head".split())
+BESIDE = frozenset("nav footer aside dialog menu head".split())
 # Words in an element's class, id or role that mark it as no part of the main text.
 BESIDE_NAMES = frozenset(
     """
@@ -53,15 +59,20 @@ BESIDE_NAMES = frozenset(
     """.split()
 )
 MAIN_NAMES = frozenset("article content entry main post story".split())
+# First words of class names that tell what a page has, not what the element is.
+STATES = frozenset("has no with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# How surely an element is no part of the main text: a form may wrap the page, a name may be that of a layout.
+FORM, NAMED, SURE = 1, 2, 3
 
 
 class Place(NamedTuple):
-    """``region`` numbers the article it stands in (0: none)."""
+    """``region`` numbers the article it stands in (0: none), ``wrappers`` counts the forms and named elements around."""
 
     tag: str = ""
-    beside: bool = False
+    beside: int = 0
     region: int = 0
+    wrappers: int = 0
 
 
 @dataclass
@@ -74,6 +85,28 @@ class Block:
     label: bool | None = None
 
 
+def _names(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    names = (re.split(r"[^a-z]+", n) for found in _NAMES.findall(attributes) for n in "".join(found).lower().split())
+    return {w for words in names if words[0] not in STATES for w in words}
+
+
+def _inside(outer: Place, tag: str, names: set[str], regions: int) -> Place:
+    """The place in an element. An article that begins there gets the number after ``regions``."""
+    named = tag not in ARTICLE and tag != "body" and bool(names - {tag} & BESIDE_NAMES)
+    if tag in BESIDE or tag == "header" and not outer.region:
+        return outer._replace(tag=tag, beside=SURE)
+    if named or tag == "form":
+        return outer._replace(tag=tag, beside=max(outer.beside, NAMED if named else FORM), wrappers=outer.wrappers + 1)
+    if tag == "main" or tag in ARTICLE and (names & MAIN_NAMES or not names & BESIDE_NAMES):
+        begins = outer.beside < SURE
+    else:
+        begins = outer.beside < NAMED and (tag in ARTICLE and not outer.beside or bool(names & MAIN_NAMES))
+    if begins and (outer.beside or not outer.region):
+        return Place(tag, 0, regions + 1, 0 if tag == "main" else outer.wrappers)
+    return outer._replace(tag=tag)
+
+
 def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     text: list[str] = []
@@ -101,7 +134,7 @@ def blocks(html: str) -> list[Block]:
         tag = m[2].lower()
         if tag == "a":
             anchor = not m[1]
-        if tag in SILENT and not m[1]:
+        if tag in SILENT and not m[1] and not (tag in DRAWN and m[3].endswith("/")):
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         if tag in INLINE or tag in SILENT:
@@ -114,15 +147,8 @@ def blocks(html: str) -> list[Block]:
             if depth:
                 del stack[depth:]
             continue
-        names = {w for n in _NAMES.findall(m[3]) for w in re.split(r"[^a-z]+", "".join(n).lower())}
-        _, beside, region = stack[-1]
-        main = tag in ARTICLE or bool(names & MAIN_NAMES)
-        if tag in BESIDE or names & BESIDE_NAMES and tag not in ARTICLE and tag != "body" or tag == "header" and not region:
-            beside = True
-        elif main and not region:
-            regions += 1
-            region = regions
-        stack.append(Place(tag, beside, region))
+        stack.append(_inside(stack[-1], tag, _names(m[3]), regions))
+        regions = max(regions, stack[-1].region)
     add(html[at:])
     close()
     return out
@@ -173,16 +199,26 @@ def main_text(html: str) -> str:
     found = blocks(html)
     for b in found:
         b.label = _decide(b)
-    regions: dict[int, list[Block]] = {}
+    regions: dict[tuple[int, int], list[Block]] = {}
     for b in found:
         if not b.place.beside:  # blocks of one article, or of none, are neighbours
-            regions.setdefault(b.place.region, []).append(b)
-    for region, run in regions.items():
-        _head(run)
-        if region and not any(b.label for b in run):
-            for b in run:
-                b.label = b.label is None
-        _inherit(run, True if region else None)
+            regions.setdefault((b.place.wrappers, b.place.region), []).append(b)
+    kept = 0
+    for wrappers, same in groupby(sorted(regions), key=lambda r: r[0]):
+        outside = kept
+        for key in same:
+            run = regions[key]
+            _head(run)
+            if key[1] and not any(b.label for b in run):
+                for b in run:
+                    b.label = b.label is None
+            _inherit(run, True if key[1] else None)
+            size = sum(len(b.text) for b in run if b.label)
+            if wrappers and size <= outside:
+                for b in run:
+                    b.label = False
+            else:
+                kept += size
     return " ".join(b.text for b in found if b.label)
 
 

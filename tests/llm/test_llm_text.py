@@ -93,3 +93,23 @@ def test_link_lists_in_a_wrapper_around_the_page_are_left_out(wrapper):
     assert extraction.main_text(wrapper.format(page)) == f"Title {STORY} Short."
     # Without stop words, what is not a link is kept.
     assert extraction.main_text(wrapper.format(f"{MENU}<h1>Ода</h1><p>Один</p><p>{'Слово ' * 20}</p>")) == "Ода Один " + ("Слово " * 20).strip()
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="layout has-sidebar">{}</div>',
+        '<div class="no-comments">{}</div>',
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<form id="form1">{}</form>',
+        "<svg/>{}",
+        '<math class="x" />{}<svg><text>no</text></svg>',
+    ],
+)
+def test_articles_in_wrappers_are_kept(wrapper):
+    comments = '<div id="comments"><article class="comment"><p>I like it.</p></article><article><p>So do I.</p></article></div>'
+    for tag in ("article", "main"):
+        page = f"<body>{wrapper.format(f'<nav>Menu</nav><{tag}><p>{STORY}</p></{tag}>{comments}')}</body>"
+        assert extraction.main_text(page) == STORY
+    assert extraction.main_text(f"<p>{STORY}</p>{comments}") == STORY
+    assert extraction.main_text(f'<form id="form1"><div id="content"><p>{STORY}</p></div></form>') == STORY
