@@ -14,6 +14,9 @@ handled, and ticks after the last row are played by event-time timers as the
 watermark passes them. A watermark at or beyond ``END_OF_INPUT_MS`` means the
 input has ended: remaining sessions are ticked until they close. In live
 mode the clock is the processing time of the micro-batch.
+
+One visitor can hold a large share of a micro-batch, so its rows are sorted in
+bounded memory (``ordering``) and handled one at a time.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from sessionflow.config import FLUSH_MS, GAP_MS
+from sessionflow.streaming.ordering import in_order
 
 # Watermark that marks the end of a replayed input (9999-12-31T23:59:59Z).
 END_OF_INPUT_MS = 253_402_300_799_000
@@ -62,6 +66,8 @@ EMISSION_COLUMNS = [f.name for f in EMISSION.fields]
 # Size at which a frame of emissions is handed on, in characters, and what a row counts beside its events.
 FRAME_CHARS = 8_000_000
 FRAME_ROW = 200
+# Events that are added to the state at once.
+APPEND_EVENTS = 10_000
 
 
 class TickSessionizer(StatefulProcessor):
@@ -159,33 +165,38 @@ class TickSessionizer(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         if key[0] is None:
             return iter(())
-        events = pd.concat(list(rows), ignore_index=True)
-        if self.live:
-            events["arrival_ms"] = timerValues.getCurrentProcessingTimeInMs()
-        return self._frames(self._take(key[0], events.sort_values(["arrival_ms", *self.order], kind="stable")))
-
-    def _take(self, user, events: pd.DataFrame) -> Iterator[tuple]:
+        now = timerValues.getCurrentProcessingTimeInMs() if self.live else None
+        place = 1 + len(self.order)
+        return self._frames(self._take(key[0], in_order(self._rows(rows, now), lambda r: r[:place])))
+
+    def _rows(self, frames: Iterator[pd.DataFrame], now: int | None) -> Iterator[tuple]:
+        """Rows as arrival, the tie-break columns, event time, event and candidate id."""
+        for frame in frames:
+            if now is not None:
+                frame = frame.assign(arrival_ms=now)
+            yield from frame[["arrival_ms", *self.order, "ts_ms", "event_json", "candidate_id"]].itertuples(index=False, name=None)
+
+    def _take(self, user, events: Iterator[tuple]) -> Iterator[tuple]:
         """Add events in arrival order, playing the ticks that are due before each."""
         h = self._load()
         self.text = None
         new_events: list = []
-        for r in events.itertuples(index=False):
-            arrival = int(r.arrival_ms)
+        for arrival, *_, ts, event, candidate_id in events:
+            arrival, ts = int(arrival), int(ts)
             if h is None:
                 h = {**dict.fromkeys(HEADER.fieldNames()), "a0": arrival, "next_k": 1, "session_no": 0, "open": False, "count": 0}
-            if new_events and self._tick_ms(h) <= arrival:
+            if new_events and (self._tick_ms(h) <= arrival or len(new_events) >= APPEND_EVENTS):
                 self.events.appendList(new_events)
                 new_events = []
             yield from self._play_until(user, h, arrival)
-            ts = int(r.ts_ms)
             if h["open"]:
                 h["last_ts"] = max(h["last_ts"], ts)
             else:
-                h.update(open=True, session_id=r.candidate_id, last_ts=ts, count=0, first_arrival=arrival)
+                h.update(open=True, session_id=candidate_id, last_ts=ts, count=0, first_arrival=arrival)
                 h["session_no"] += 1
             h["count"] += 1
             if self.with_events:
-                new_events.append((r.event_json,))
+                new_events.append((event,))
                 self.text = None
         if new_events:
             self.events.appendList(new_events)

@@ -1,13 +1,19 @@
 """Jobs that write tables, and streaming jobs against their batch forms."""
 
+import random
 import time
+import weakref
+from unittest.mock import MagicMock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of
 from sessionflow.plans import feed, jobs, messages, ticks, visitors
 from sessionflow.streaming import jobs as streams
+from sessionflow.streaming.ordering import in_order
+from sessionflow.streaming.processor import TickSessionizer
 
 
 def _same(a, b):
@@ -150,3 +156,29 @@ def test_heavy_visitors_are_found_within_the_error(spark):
     got = {r.user_id: r.events_est for r in messages.approx_heavy_visitors(spark, base).collect()}
     assert set(counts[counts >= 0.01 * n].index) <= set(got)
     assert all(abs(est - counts[u]) <= 0.001 * n and counts[u] >= 0.005 * n for u, est in got.items())
+
+
+def test_rows_are_sorted_in_runs():
+    rows = [(random.Random(i).randrange(50), i) for i in range(5000)]
+    for most in (3, 100, 5000, 9000):
+        assert list(in_order(rows, lambda r: r[:1], most)) == sorted(rows)
+
+
+def test_one_visitors_rows_are_never_held_as_one_frame():
+    seen, most = [], 0
+
+    def frames():
+        nonlocal most
+        for i in reversed(range(40)):
+            frame = pd.DataFrame({"arrival_ms": [i, i], "seq": [1, 0], "ts_ms": i, "event_json": "{}", "candidate_id": [f"{i}b", f"{i}a"]})
+            seen.append(weakref.ref(frame))
+            most = max(most, sum(f() is not None for f in seen))
+            yield frame
+            del frame
+
+    job = TickSessionizer()
+    job.init(MagicMock())
+    job.header.exists.return_value = False
+    assert list(job.handleInputRows(("v",), frames(), None)) == []
+    saved = job.header.update.call_args[0][0]
+    assert "0a" in saved and 80 in saved and most <= 3
