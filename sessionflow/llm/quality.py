@@ -15,6 +15,7 @@ gives no rows. Extra columns are ignored by ``rated`` and kept by ``good_documen
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -56,6 +57,9 @@ def measure(text: str) -> dict[str, int]:
     raw = text.encode()
     words = raw.split()
     lines = [x for x in raw.split(b"\n") if x.split(None, 1)]
+    upper, lower = (len(raw) - len(raw.translate(None, x)) for x in (_UPPER, _LOWER))
+    # Other letters add a byte or more each, so most texts need no look at every character.
+    other = len(raw) - len(text) > upper + lower and sum(c.isalpha() and not c.isascii() for c in text) > upper + lower
     return {
         "n_words": len(words),
         "word_chars": len(text) - sum(map(text.count, _SPACE)),
@@ -63,14 +67,16 @@ def measure(text: str) -> dict[str, int]:
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": _repeated(words),
         "lines": len(lines),
-        "upper": len(raw) - len(raw.translate(None, _UPPER)),
-        "lower": len(raw) - len(raw.translate(None, _LOWER)),
+        "upper": upper,
+        "lower": lower,
+        "other_script": other,
         "bare": len(words) - len(raw.translate(None, _PUNCTUATION).split()),
         "stops": sum(map(STOP_BYTES.__contains__, raw.lower().split())),
     }
 
 
-# Each rule: a value, good up to the first limit, bad from the second on, no vote between them.
+# Each rule: a value, good up to the first limit, bad from the second on, no vote between them or without a value.
+# The last two know Latin script only, and have no value for texts in another.
 Rule = tuple[str, Callable[[dict], float], float, float]
 RULES: tuple[Rule, ...] = (
     ("symbols", lambda m: m["n_symbols"] / m["n_words"], 0.02, 0.2),
@@ -79,8 +85,8 @@ RULES: tuple[Rule, ...] = (
     ("repeated_words", lambda m: m["n_repeat_words"] / m["n_words"], 0.1, 0.3),
     ("capitals", lambda m: m["upper"] / max(m["upper"] + m["lower"], 1), 0.15, 0.4),
     ("bare_punctuation", lambda m: m["bare"] / m["n_words"], 0.03, 0.15),
-    ("few_stop_words", lambda m: -m["stops"] / m["n_words"], -0.1, -0.03),
-    ("no_lower_case", lambda m: -m["lower"] / max(m["word_chars"], 1), -0.6, -0.4),
+    ("few_stop_words", lambda m: math.nan if m["other_script"] else -m["stops"] / m["n_words"], -0.1, -0.03),
+    ("no_lower_case", lambda m: math.nan if m["other_script"] else -m["lower"] / max(m["word_chars"], 1), -0.6, -0.4),
 )
 
 

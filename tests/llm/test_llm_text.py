@@ -54,6 +54,19 @@ def test_quality_votes_reject_junk_and_keep_prose(spark):
     assert quality.rated(docs.limit(0)).count() == 0
 
 
+def test_rules_for_latin_script_do_not_vote_on_other_scripts():
+    names = [r[0] for r in quality.RULES]
+
+    def voted(text):
+        digits = np.base_repr(quality.votes(quality.measure(text)), 3).zfill(len(names))
+        return {n: int(d) for n, d in zip(names, digits)}
+
+    russian = voted("Собака и кошка жили в старом доме у дороги, и никто не знал, откуда они пришли. " * 5)
+    assert russian["few_stop_words"] == russian["no_lower_case"] == 0
+    for junk in ("1234 5678 " * 40, "■■■■ ■■■■ " * 40):
+        assert voted(junk)["few_stop_words"] == voted(junk)["no_lower_case"] == 2
+
+
 def test_toxicity_learns_insults(spark):
     r = random.Random(7)
     texts = _texts(EN, 300, 40, 8)
