@@ -9,7 +9,7 @@ The trees of all languages share their nodes, so one walk along a text prices it
 all of them. How deep the walk goes varies: rare contexts are not kept.
 
 The trees learn from at most about ``sample`` documents of each language, chosen by a hash of
-the id. Every text is scored whole.
+the id. Their contexts are counted on the executors, and the driver receives the counts. Every text is scored whole.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0, as is every text if
 nothing is labelled; equal code lengths go to the first language by name. Extra columns are ignored.
@@ -17,6 +17,7 @@ nothing is labelled; equal code lengths go to the first language by name. Extra
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,18 +53,31 @@ class Trees:
 
 
 def _contexts(data: np.ndarray) -> np.ndarray:
-    """Each byte and the four before it, as one number: the nearest context byte lowest, the byte itself on top."""
-    padded = np.concatenate([_START, data]).astype(np.int64)
+    """Each byte after the first four and the four before it, as one number: the nearest lowest, the byte itself on top."""
+    padded = data.astype(np.int64)
     out = padded[ORDER:] << 8 * ORDER
     for k in range(ORDER):
         out |= padded[ORDER - 1 - k : len(padded) - 1 - k] << 8 * k
     return out
 
 
+def _counts(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Contexts of a text and how often each occurs, stretch by stretch."""
+    padded = np.concatenate([_START, np.frombuffer(text, np.uint8)])
+    for s in range(0, len(text), STRETCH):
+        yield np.unique(_contexts(padded[s : s + STRETCH + ORDER]), return_counts=True)
+
+
 def learn(samples: dict[str, list[bytes]], contexts: int = CONTEXTS) -> Trees:
     """Trees from sample texts of each language."""
-    languages = sorted(samples)
-    grams = [np.unique(np.concatenate([_contexts(np.frombuffer(t, np.uint8)) for t in samples[x]]), return_counts=True) for x in languages]
+    found = {x: [c for t in texts for c in _counts(t)] for x, texts in samples.items()}
+    return grow({x: (np.concatenate([g for g, _ in c]), np.concatenate([n for _, n in c])) for x, c in found.items()}, contexts)
+
+
+def grow(counted: dict[str, tuple[np.ndarray, np.ndarray]], contexts: int = CONTEXTS) -> Trees:
+    """Trees from the contexts of each language and how often each occurs."""
+    languages = sorted(counted)
+    grams = [counted[x] for x in languages]
     bytes_seen = np.unique(np.concatenate([g >> 8 * ORDER for g, _ in grams]))
     symbol = np.zeros(256, np.int64)  # 0: a byte never seen
     symbol[bytes_seen] = np.arange(1, len(bytes_seen) + 1)
@@ -138,6 +152,13 @@ def _scored(batch: pa.RecordBatch, trees: Trees) -> pa.RecordBatch:
     return batch.drop_columns(["text", "letters"]).append_column("language", pa.array(language, pa.string())).append_column("score", pa.array(score))
 
 
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            for gram, n in _counts(text.as_py()):
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(n)], ["lang", "gram", "n"])
+
+
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Trees | None:
     """Trees from ``labelled`` (doc_id, text, lang), or None if no row has a label and a letter."""
     labelled = labelled.where("lang is not null")
@@ -147,10 +168,10 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Trees | None:
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     chosen = labelled.where(place < F.element_at(share, F.col("lang"))).where(has_letter(F.col("text")))
-    samples: dict[str, list[bytes]] = {}
-    for r in chosen.select("lang", F.lower("text").cast("binary").alias("text")).toLocalIterator():
-        samples.setdefault(r.lang, []).append(bytes(r.text))
-    return learn(samples) if samples else None
+    texts = chosen.select("lang", F.lower("text").cast("binary").alias("text"))
+    counted = texts.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    lang, gram, n = (counted[c].to_numpy() for c in ("lang", "gram", "n"))
+    return grow({x: (gram[lang == x], n[lang == x]) for x in set(lang)}) if len(lang) else None
 
 
 def identify(docs: DataFrame, trees: Trees | None, *keep: Column) -> DataFrame:

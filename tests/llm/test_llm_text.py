@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from sessionflow.llm import extraction, language, quality, toxicity
 
@@ -35,6 +36,15 @@ def test_code_lengths_are_those_of_the_frozen_counts():
     assert bits[0, 0] == pytest.approx(np.log2(6 / 2) + np.log2(3 / 2))
 
 
+def test_driver_receives_counts_instead_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(DataFrame, "toLocalIterator", None)
+    texts = {"en": _texts(EN, 5, 3000, 1), "de": _texts(DE, 5, 3000, 2)}
+    rows = [(i, t, lang) for lang, own in texts.items() for i, t in enumerate(own)]
+    got = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    want = language.learn({lang: [t.encode() for t in own] for lang, own in texts.items()})
+    assert got.languages == want.languages and (got.step == want.step).all() and (got.bits == want.bits).all()
+
+
 def test_quality_measures():
     m = quality.measure("a b c x a b c\nq $#\nq $#\n \n \né")
     assert (m["n_words"], m["word_chars"], m["n_symbols"], m["n_dup_lines"], m["n_repeat_words"]) == (12, 14, 4, 1, 6)
