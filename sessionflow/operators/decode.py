@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.config import EVENT_FIELDS, EVENT_TYPES
+from sessionflow.functions.plan import computed_once
 
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
@@ -43,7 +44,7 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # the first value, so a body is read as the first element of an array that must end with this mark.
 _OBJECT_TEXT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 _END = "<end of body>"
-# A number's own text; quotes inside a string are escaped and do not match.
+# A number's own text; quotes inside a string are escaped and do not match. Nested objects may hold such a field too.
 _NUMERIC_ID = r'"userId"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
 
 
@@ -61,17 +62,34 @@ def _sure(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def _number_text(body: Column) -> Column:
+    """The text of the top-level numeric ``userId`` as written.
+
+    Parsers return integers as written but rewrite fractions and exponents, so those
+    are looked up in the body: the text whose value is the parsed one.
+    """
+    parsed = F.from_json(body, "userId string")["userId"]
+    same = F.filter(
+        F.regexp_extract_all(body, F.lit(_NUMERIC_ID), F.lit(1)),
+        lambda c: c.try_cast("double") == parsed.try_cast("double"),
+    )
+    return F.when(parsed.rlike("^-?[1-9][0-9]*$"), parsed).otherwise(F.get(same, F.lit(0)))
+
+
+def classify_messages(messages: DataFrame, any_field: bool = False) -> DataFrame:
     """Add the outcome, reason and decoded event columns to a message table.
 
     Needs ``value`` (binary) and ``arrival_ms``. Adds ``outcome``, ``reason``,
     ``ts_ms``, ``user_id``, ``event_type`` and ``ts_numeric`` (the body had a
     numeric or integer-string timestamp). Decoded columns are null unless the
-    message is accepted.
+    message is accepted. With ``any_field`` fields that are not part of an event are
+    ignored instead of rejected.
 
     The body is parsed once, and each field's variant and type are
     projected once, in separate projections: the optimizer keeps costly
-    expressions that are used many times from being inlined again.
+    expressions that are used many times from being inlined again. The new
+    columns leave through a generator, since filters on them would otherwise
+    move below these projections and parse every body again.
     """
     text = F.col("value").cast("string")
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
@@ -113,7 +131,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         ts_value.alias("_ts_value"),
         _sure(ts_int_text).alias("_ts_int_text"),
         F.coalesce(
-            F.when(_is_numeric(uid_t), F.nullif(F.regexp_extract(text, _NUMERIC_ID, 1), F.lit(""))),
+            F.when(_is_numeric(uid_t), _number_text(text)),
             F.try_variant_get(F.col("_uidv"), "$", "string"),
         ).alias("_uid_value"),
         F.try_variant_get(etv, "$", "string").alias("_et_str"),
@@ -132,7 +150,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     uid_ok = _sure(uid_t.isNull() | (uid_t == "VOID") | (uid_t == "STRING") | _is_numeric(uid_t))
     et_ok = _sure(et_t.isNull() | (et_t == "VOID") | et_value.isNotNull())
     is_object = _sure(F.col("_top").startswith("OBJECT<"))
-    unknown_field = _sure(F.exists(F.col("_keys"), lambda k: ~k.isin(*EVENT_FIELDS)))
+    unknown_field = F.lit(False) if any_field else _sure(F.exists(F.col("_keys"), lambda k: ~k.isin(*EVENT_FIELDS)))
     missing_key = _sure(uid_t.isNull() | (uid_t == "VOID"))
     skipped = _sure(F.col("value") == F.lit(bytearray(b"null")))
     reason = (
@@ -148,7 +166,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .otherwise(F.lit(ACCEPTED))
     )
     accepted = outcome == ACCEPTED
-    return values.select(
+    classified = values.select(
         *messages.columns,
         outcome.alias("outcome"),
         reason.alias("reason"),
@@ -157,6 +175,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.when(accepted, et_value).alias("event_type"),
         (accepted & _sure(ts_t.isNotNull() & (ts_t != "VOID"))).alias("ts_numeric"),
     )
+    return computed_once(classified, "outcome", "reason", "ts_ms", "user_id", "event_type", "ts_numeric")
 
 
 EVENT_COLUMNS = ["partition", "offset", "arrival_ms", "ts_ms", "user_id", "event_type"]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.config import EVENT_TYPES
+from sessionflow.functions.plan import computed_once
 from sessionflow.functions.timeunits import message_ms
 
 EVENT_ARRAY = "array<struct<timestamp:bigint,userId:string,eventType:string>>"
@@ -39,7 +40,8 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         last.alias("last_event_ms"),
         status.alias("status"),
         sid.alias("session_id"),
-    )
+    ).drop("_v")
+    m = computed_once(m, "events", "last_event_ms", "status", "session_id")
     readable = (
         F.col("events").isNotNull()
         & F.col("last_event_ms").isNotNull()
@@ -47,7 +49,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         & F.col("session_id").isNotNull()
     )
     non_empty = F.col("value").isNotNull() & (F.length(F.col("value")) > 0)
-    return m.drop("_v").select(
+    return m.select(
         "*",
         F.when(non_empty, F.sha2(F.col("value"), 256)).alias("digest"),
         F.coalesce(readable, F.lit(False)).alias("readable"),
@@ -99,21 +101,24 @@ def distinct_bodies(snapshots: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def choose_latest(bodies: DataFrame) -> DataFrame:
-    """Each session's most advanced snapshot from distinct bodies.
+def progress() -> Column:
+    """Order of a session's snapshots by how far it had come.
 
-    A CLOSED body wins; then the one with most events; then the greatest
+    A CLOSED one is furthest; then the one with most events; then the greatest
     last event time; then the earliest emission.
     """
-    rank = F.struct(
+    return F.struct(
         (F.col("status") == "CLOSED").alias("closed"),
         F.col("event_count"),
         F.col("last_event_ms"),
         (-F.col("emitted_ms")).alias("neg_emitted"),
-        F.col("at"),
     )
-    fields = ["user_id", "status", "event_count", "first_event_ms", "last_event_ms", "emitted_ms"]
-    best = F.max(F.struct(rank.alias("r"), *[F.col(c) for c in fields]))
+
+
+def choose_latest(bodies: DataFrame, *more: str) -> DataFrame:
+    """Each session's most advanced snapshot from distinct bodies, with the columns ``more``."""
+    fields = ["user_id", "status", "event_count", "first_event_ms", "last_event_ms", "emitted_ms", *more]
+    best = F.max(F.struct(progress().alias("r"), F.col("at"), *[F.col(c) for c in fields]))
     return bodies.groupBy("session_id").agg(best.alias("best")).select(
         "session_id", *[F.col(f"best.{c}").alias(c) for c in fields]
     )
@@ -122,6 +127,15 @@ def choose_latest(bodies: DataFrame) -> DataFrame:
 LATEST_FIELDS = ["user_id", "status", "event_count", "first_event_ms", "last_event_ms"]
 
 
-def latest_state(snapshots: DataFrame) -> DataFrame:
+def latest_state(snapshots: DataFrame, *more: str) -> DataFrame:
     """The chosen snapshot of every session (``latest_session_state`` rule)."""
-    return choose_latest(distinct_bodies(snapshots, *LATEST_FIELDS))
+    return choose_latest(distinct_bodies(snapshots, *LATEST_FIELDS, *more), *more)
+
+
+def same_events(events: Column) -> Column:
+    """A digest that two event lists share exactly if they hold the same events, in any order.
+
+    Events are the same if their time and type are; repeats count.
+    """
+    plain = F.transform(events, lambda e: F.struct(e["timestamp"].alias("t"), e["eventType"].alias("e")))
+    return F.sha2(F.to_json(F.array_sort(plain)), 256)

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.config import EVENT_TYPES, GAP_MS
@@ -49,8 +49,7 @@ def bucket_partials(
     """Per (visitor, bucket) aggregates of events.
 
     Columns: key, ``bucket``, ``min_ts``, ``max_ts``, ``n``, ``clicks`` and
-    ``first`` (least (ts, *order) struct). Partials of disjoint event sets
-    combine with ``combine_partials``.
+    ``first`` (least (ts, *order) struct).
     """
     if gap_ms <= 0:
         raise ValueError("gap_ms must be positive")
@@ -69,21 +68,13 @@ def bucket_partials(
     )
 
 
-def combine_partials(partials: DataFrame, key: str = "user_id") -> DataFrame:
-    """Merge bucket partials computed over disjoint sets of events."""
-    return partials.groupBy(key, "bucket").agg(
-        F.min("min_ts").alias("min_ts"),
-        F.max("max_ts").alias("max_ts"),
-        F.sum("n").alias("n"),
-        F.sum("clicks").alias("clicks"),
-        F.min("first").alias("first"),
-    )
-
-
 def number_buckets(buckets: DataFrame, gap_ms: int = GAP_MS, key: str = "user_id") -> DataFrame:
-    """Number a visitor's bucket rows into sessions (adds ``session_no``)."""
-    w = Window.partitionBy(key).orderBy("bucket")
-    prev_max = F.lag("max_ts").over(w)
+    """Number a visitor's bucket rows into sessions (adds ``session_no``).
+
+    Rows may also be whole sessions, as ``as_buckets`` gives them, which new events join, extend or bridge.
+    """
+    w = Window.partitionBy(key).orderBy("min_ts")
+    prev_max = F.max("max_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
     is_new = (prev_max.isNull() | (minus(F.col("min_ts"), prev_max) >= gap_ms)).cast("int")
     return buckets.withColumn("_new", is_new).withColumn(
         "session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
@@ -101,20 +92,31 @@ def gap_buckets(
     return number_buckets(bucket_partials(events, gap_ms, key, ts, order), gap_ms, key)
 
 
-def sessions_from_buckets(buckets: DataFrame, key: str = "user_id") -> DataFrame:
-    """One row per session from numbered bucket rows."""
+def as_buckets(sessions: DataFrame) -> DataFrame:
+    """Sessions of ``sessions_from_buckets`` as rows for ``number_buckets``; ``bucket`` is left out."""
+    names = {"start_ms": "min_ts", "last_event_ms": "max_ts", "event_count": "n", "click_count": "clicks"}
+    return sessions.withColumnsRenamed(names).drop("session_no", "session_id")
+
+
+def sessions_from_buckets(buckets: DataFrame, key: str = "user_id", also: Sequence[str] = ()) -> DataFrame:
+    """One row per session from numbered bucket rows; counts named in ``also`` are summed too."""
     return buckets.groupBy(key, "session_no").agg(
         F.min("min_ts").alias("start_ms"),
         F.max("max_ts").alias("last_event_ms"),
         F.sum("n").alias("event_count"),
         F.sum("clicks").cast("long").alias("click_count"),
         F.min("first").alias("first"),
+        *[F.sum(c).alias(c) for c in also],
     )
 
 
+def session_id(key: str = "user_id", order: Sequence[str] = ("seq",)) -> Column:
+    """Id of a session from ``sessions_from_buckets``, derived from its first event."""
+    return stable_id(F.lit("gap"), F.col(key), *[F.col("first").getField(c) for c in ("ts", *order)])
+
+
 def session_rows(sessions: DataFrame, key: str = "user_id", order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Final session columns, with the id derived from the first event."""
-    first_parts = [F.col("first").getField(c) for c in ("ts", *order)]
+    """Final session columns."""
     return sessions.select(
         key,
         "session_no",
@@ -122,7 +124,7 @@ def session_rows(sessions: DataFrame, key: str = "user_id", order: Sequence[str]
         "last_event_ms",
         "event_count",
         "click_count",
-        stable_id(F.lit("gap"), F.col(key), *first_parts).alias("session_id"),
+        session_id(key, order).alias("session_id"),
     )
 
 

@@ -233,3 +233,36 @@ def snapshots(assigned: DataFrame, key: str = "user_id", flush_ms: int = FLUSH_M
         F.col("session_last_ms").alias("last_event_ms"),
         "k",
     )
+
+
+def state_at(
+    events: DataFrame, at_ms: int, order: Sequence[str], event: Column, gap_ms: int = GAP_MS, flush_ms: int = FLUSH_MS
+) -> DataFrame:
+    """What the running job remembers of each visitor just before ``at_ms``; ``events`` are all arrivals until then.
+
+    One row per visitor: user_id; a0 and next_k, the tick phase and the next tick; session_no; and open,
+    session_id, last_ts, count, first_arrival and events of the open session, in arrival order as ``event``
+    writes them. Without an open session these are false, empty or 0.
+
+    Only events of open sessions are gathered.
+    """
+    a = assign_ticks(events, order=order, gap_ms=gap_ms, flush_ms=flush_ms)
+    last = tick_sessions(a, order=order, flush_ms=flush_ms).groupBy("user_id").agg(
+        F.min("first_arrival_ms").alias("a0"), F.max_by(F.struct("*"), "session_no").alias("s")
+    )
+    last = last.select("user_id", "a0", "s.session_no", "s", (F.col("s.close_ms") >= at_ms).alias("open"))
+    mine = a.join(last.where("open").select("user_id", "session_no"), ["user_id", "session_no"], "left_semi")
+    item = F.struct("arrival_ms", *order, event.alias("event"))
+    lists = mine.groupBy("user_id").agg(F.array_sort(F.collect_list(item))["event"].alias("events"))
+    return last.join(lists, "user_id", "left").select(
+        "user_id",
+        "a0",
+        ceil_div(F.lit(at_ms) - F.col("a0"), flush_ms).alias("next_k"),
+        "session_no",
+        "open",
+        F.when(F.col("open"), F.col("s.session_id")).otherwise("").alias("session_id"),
+        F.when(F.col("open"), F.col("s.last_event_ms")).otherwise(0).alias("last_ts"),
+        F.when(F.col("open"), F.col("s.event_count")).otherwise(0).alias("count"),
+        F.when(F.col("open"), F.col("s.first_arrival_ms")).otherwise(0).alias("first_arrival"),
+        F.coalesce("events", F.array().cast("array<string>")).alias("events"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.config import FLUSH_MS, GAP_MS, run_dir
@@ -25,9 +25,9 @@ from sessionflow.sources.tables import read_table
 RAW_ORDER = ("partition", "offset")
 
 
-def _accepted(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    """Accepted events of the raw topic, decoded once; rejected messages go to ``out/quarantine``."""
-    rows = decoded_once(spark, base_dir, out)
+def accepted(spark: SparkSession, base_dir: str, out: str, topic: str = "raw_events") -> DataFrame:
+    """Accepted events of a raw topic, decoded once; rejected messages go to ``out/quarantine``."""
+    rows = decoded_once(spark, base_dir, out, topic)
     decode.quarantine_rows(rows).write.mode("overwrite").parquet(f"{out}/quarantine")
     return rows.where(F.col("outcome") == decode.ACCEPTED).select(*decode.EVENT_COLUMNS)
 
@@ -38,13 +38,15 @@ def tick_feed(
     gap_ms: int = GAP_MS,
     flush_ms: int = FLUSH_MS,
     closed_only: bool = False,
+    id_parts: Sequence[Column] = (),
 ) -> DataFrame:
     """The session feed the running job emits for ``events``, with messages.
 
     One row per emission (or per session with ``closed_only``): session_id,
     user_id, session_no, tick_ms, status, event_count, last_event_ms and
     value, the JSON message. An OPEN snapshot's message holds the first
-    ``event_count`` events of the session in arrival order.
+    ``event_count`` events of the session in arrival order. Ids depend on
+    ``id_parts`` too, so that sessions can be sent again under new ids.
     """
     a = tick.assign_ticks(events, order=order, gap_ms=gap_ms, flush_ms=flush_ms)
     item = F.struct(
@@ -62,7 +64,7 @@ def tick_feed(
         F.count(F.lit(1)).cast("int").alias("n"),
         F.max("ts_ms").alias("max_ts"),
     )
-    sid = stable_id(F.lit("tick"), F.col("user_id"), *[F.col("first").getField(c) for c in ("arrival", *order)])
+    sid = stable_id(F.lit("tick"), F.col("user_id"), *[F.col("first").getField(c) for c in ("arrival", *order)], *id_parts)
     sess = sess.withColumn("session_id", sid)
     if closed_only:
         rows = sess.select(
@@ -96,7 +98,7 @@ def replay_session_feed(spark: SparkSession, base_dir: str, out_dir: str | None
     rejected input to ``out_dir/quarantine``; returns the written feed.
     """
     out = out_dir or run_dir(spark, "replay_session_feed")
-    fd = tick_feed(_accepted(spark, base_dir, out))
+    fd = tick_feed(accepted(spark, base_dir, out))
     (
         fd.select(*FEED_COLUMNS, F.lit(None).cast("binary").alias("key"))
         .write.mode("overwrite")
@@ -112,7 +114,7 @@ def backfill_closed_sessions(spark: SparkSession, base_dir: str, out_dir: str |
     rejected input in ``out_dir/quarantine``.
     """
     out = out_dir or run_dir(spark, "backfill_closed_sessions")
-    closed = tick_feed(_accepted(spark, base_dir, out), closed_only=True).select(
+    closed = tick_feed(accepted(spark, base_dir, out), closed_only=True).select(
         "session_id",
         "user_id",
         "session_no",
@@ -135,7 +137,7 @@ def backfill_gap_sessions(spark: SparkSession, base_dir: str, out_dir: str | Non
     Events are ordered by event time, then partition and offset.
     """
     out = out_dir or run_dir(spark, "backfill_gap_sessions")
-    s = gap.gap_sessions(_accepted(spark, base_dir, out), order=RAW_ORDER)
+    s = gap.gap_sessions(accepted(spark, base_dir, out), order=RAW_ORDER)
     s.write.mode("overwrite").parquet(f"{out}/gap_sessions")
     return spark.read.parquet(f"{out}/gap_sessions")
 
@@ -146,7 +148,7 @@ def backfill_gap_sessions(spark: SparkSession, base_dir: str, out_dir: str | Non
 SHARDS = 64
 
 
-def _shard(key: str, shards: int) -> F.Column:
+def _shard(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
@@ -206,17 +208,17 @@ def merge_feed_day(spark: SparkSession, table: str, day_messages: DataFrame, sha
     store.overwrite_partitions(new, table, ["shard"])
 
 
-def _days(df: DataFrame, ms: F.Column) -> list[tuple[int, int]]:
+def days(df: DataFrame, ms: Column) -> list[tuple[int, int]]:
     """First millisecond of each UTC day with rows, and of the day after. Filters on such a range reach the scan."""
-    days = df.select(floor_div(ms, DAY_MS).alias("d")).distinct().orderBy("d").collect()
-    return [(r.d * DAY_MS, (r.d + 1) * DAY_MS) for r in days]
+    found = df.select(floor_div(ms, DAY_MS).alias("d")).distinct().orderBy("d").collect()
+    return [(r.d * DAY_MS, (r.d + 1) * DAY_MS) for r in found]
 
 
 def upsert_sessions(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Merge the feed into a session table one UTC day at a time, in order."""
     target = table or f"{run_dir(spark, 'upsert_sessions')}/sessions"
     msgs = read_table(spark, base_dir, "session_feed")
-    for start, end in _days(msgs, F.unix_millis("timestamp")):
+    for start, end in days(msgs, F.unix_millis("timestamp")):
         day = F.col("timestamp").between(F.timestamp_millis(F.lit(start)), F.timestamp_millis(F.lit(end - 1)) + F.expr("INTERVAL 999 MICROSECONDS"))
         merge_feed_day(spark, target, msgs.where(day))
     return spark.read.parquet(target).select(
@@ -224,50 +226,6 @@ def upsert_sessions(spark: SparkSession, base_dir: str, table: str | None = None
     )
 
 
-# Maintaining the gap-session table run by run -----------------------------------
-
-
-def add_gap_run(
-    spark: SparkSession, store_dir: str, run_events: DataFrame, run_date, gap_ms: int = GAP_MS, shards: int = SHARDS
-) -> None:
-    """Fold one run of newly delivered events into the stored session table.
-
-    The store keeps per-(visitor, bucket) partial aggregates under the run's
-    date, so rerunning a date replaces its own partials and changes nothing.
-    Only visitors in the run are re-sessionized, from their partials (far
-    fewer rows than events), and only the visitor shards holding them are
-    rewritten; ``shards`` holds for a new store, which then keeps its number. A late event may join, extend, split or bridge sessions; the
-    renumbered sessions of the touched visitors replace their old rows.
-    """
-    table = f"{store_dir}/sessions"
-    if known := store.exists(spark, table):
-        shards = spark.read.parquet(table).select("shards").first()[0]
-    partials = gap.bucket_partials(run_events, gap_ms).withColumn("run_date", F.lit(run_date))
-    store.overwrite_partitions(partials, f"{store_dir}/partials", ["run_date"])
-    touched = run_events.select("user_id").distinct()
-    mine = spark.read.parquet(f"{store_dir}/partials").join(touched, "user_id", "left_semi").drop("run_date")
-    numbered = gap.number_buckets(gap.combine_partials(mine), gap_ms)
-    fresh = gap.session_rows(gap.sessions_from_buckets(numbered)).withColumns(
-        {"shard": _shard("user_id", shards), "shards": F.lit(shards)}
-    )
-    if known:
-        stored = spark.read.parquet(table)
-        rewritten = fresh.select("shard").distinct()
-        kept = stored.join(rewritten, "shard", "left_semi").join(touched, "user_id", "left_anti")
-        fresh = fresh.unionByName(kept)
-    store.overwrite_partitions(fresh, table, ["shard"])
-
-
-def incremental_gap_sessions(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the gap-session table one arrival date at a time, in date order."""
-    target = store_dir or run_dir(spark, "incremental_gap_sessions")
-    ev = gap.with_event_time(read_table(spark, base_dir, "visitor_events"))
-    for start, end in _days(ev, F.col("arrival_ms")):
-        day = (F.col("arrival_ms") >= start) & (F.col("arrival_ms") < end)
-        add_gap_run(spark, target, ev.where(day), start // DAY_MS)
-    return spark.read.parquet(f"{target}/sessions").drop("shard", "shards")
-
-
 def publish_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the event archive as keyed JSON messages to a topic folder.
 

@@ -25,9 +25,9 @@ def decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.decode_events(read_messages(spark, base_dir))
 
 
-def decoded_once(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """All raw messages classified and stored below ``out_dir``, for jobs that read them several times."""
-    rows = decode.storable(decode.classify_messages(read_messages(spark, base_dir)))
+def decoded_once(spark: SparkSession, base_dir: str, out_dir: str, topic: str = "raw_events") -> DataFrame:
+    """All messages of a raw topic classified and stored below ``out_dir``, for jobs that read them several times."""
+    rows = decode.storable(decode.classify_messages(read_messages(spark, base_dir, topic)))
     return store.written(rows, f"{out_dir}/classified")
 
 

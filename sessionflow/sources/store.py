@@ -14,6 +14,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the glob ``pattern`` whose write has finished, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath().getParent().toString()) for f in found or [])
+
+
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back, which plans may scan often at little cost."""
     df.write.mode("overwrite").parquet(path)
@@ -25,7 +32,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
     ``df`` may read the table it replaces: it is first written to a staging
     folder beside the table (which also cuts its lineage), and the staged
-    rows then overwrite the matching partitions.
+    rows then overwrite the matching partitions. The folder is removed at the end.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
@@ -37,3 +44,5 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+    stage = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    stage.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(stage, True)

@@ -23,9 +23,11 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from sessionflow.config import FLUSH_MS, GAP_MS, run_dir
 from sessionflow.functions.ids import stable_id
-from sessionflow.functions.timeunits import MINUTE_MS, floor_to, message_ms, utc_date
+from sessionflow.functions.timeunits import DAY_MS, MINUTE_MS, floor_to, message_ms, utc_date
 from sessionflow.functions.wire import event_json, session_message
-from sessionflow.operators import decode, feed, gap
+from sessionflow.operators import decode, feed, gap, tick
+from sessionflow.plans.gap_table import ARCHIVE_ORDER, GapSessionTable
+from sessionflow.plans.jobs import RAW_ORDER
 from sessionflow.plans.messages import committed_start, from_offsets
 from sessionflow.sources import replay, store
 from sessionflow.sources.tables import MESSAGE_SCHEMA, VISITOR_EVENT_SCHEMA, read_messages, read_table, read_visitor_events
@@ -139,12 +141,14 @@ def _sessionize(
     live: bool = False,
     gap_ms: int = GAP_MS,
     flush_ms: int = FLUSH_MS,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     return events.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=TickSessionizer(tuple(order), gap_ms, flush_ms, emit, with_events, live),
         outputStructType=EMISSION,
         outputMode="Append",
         timeMode="ProcessingTime" if live else "EventTime",
+        initialState=None if state is None else state.groupBy("user_id"),
     )
 
 
@@ -237,6 +241,7 @@ def sessionizer_queries(
     every: str | None = None,
     gap_ms: int = GAP_MS,
     flush_ms: int = FLUSH_MS,
+    state: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Start the sessionizer on a stream of raw messages, as the message queue's source returns them.
 
@@ -249,12 +254,15 @@ def sessionizer_queries(
     wall clock, also without new input; else arrival is the message time, for
     replays. ``every`` (such as ``"1 second"``) runs batches until the queries
     are stopped; without it they end once they have read what is available.
+
+    ``state`` holds open sessions and tick phases to begin with, as ``history_state`` stores
+    them. It counts at the first start only, but is passed at every start.
     """
     use_rocksdb(spark)
     classified = decode.classify_messages(messages.withColumn("arrival_ms", message_ms(F.col("timestamp"))))
     quarantine = _file_sink(_quarantine_stream(classified), root, "quarantine", every=every)
     events = _decoded_for_sessions(classified)
-    emissions = _sessionize(events, ("partition", "offset"), emit, True, live, gap_ms, flush_ms)
+    emissions = _sessionize(events, RAW_ORDER, emit, True, live, gap_ms, flush_ms, state)
     return [quarantine, _file_sink(_feed_messages(emissions), root, "feed", every=every)]
 
 
@@ -280,6 +288,42 @@ def sessionize_restart(spark: SparkSession, base_dir: str, legs: int = 4) -> Dat
     return _raw_replay(spark, base_dir, "sessionize_restart", legs).select("session_id", *FEED_COLUMNS)
 
 
+def history_state(
+    messages: DataFrame, cutover_ms: int, root: str, gap_ms: int = GAP_MS, flush_ms: int = FLUSH_MS
+) -> DataFrame:
+    """The job's state at ``cutover_ms``, built from all ``messages`` that arrived before and stored below ``root``.
+
+    Rejected messages go to ``root/history_quarantine``.
+    """
+    rows = store.written(decode.storable(decode.classify_messages(messages)), f"{root}/history")
+    decode.quarantine_rows(rows).write.mode("overwrite").parquet(f"{root}/history_quarantine")
+    event = event_json(F.col("ts_ms"), F.col("user_id"), F.col("event_type"))
+    known = rows.where(F.col("outcome") == decode.ACCEPTED)
+    return store.written(tick.state_at(known, cutover_ms, RAW_ORDER, event, gap_ms, flush_ms), f"{root}/state")
+
+
+def bootstrap_live_state(
+    spark: SparkSession, base_dir: str, cutover_ms: int | None = None, legs: int = 2
+) -> DataFrame:
+    """Cut over from history to the live job: sessions open at ``cutover_ms`` go on with all their events.
+
+    Messages that arrived before the cutover are read as a table, the others as a stream. Without a given instant,
+    the last day of the topic is streamed.
+    """
+    root = run_dir(spark, "bootstrap_live_state")
+    topic = read_messages(spark, base_dir)
+    if cutover_ms is None:
+        cutover_ms = (topic.agg(F.max("arrival_ms")).first()[0] or 0) // DAY_MS * DAY_MS
+    # Whole milliseconds, so the conditions reach the scan as bounds of the message time.
+    before = F.col("timestamp") < F.timestamp_millis(F.lit(cutover_ms))
+    state = history_state(topic.where(before), cutover_ms, root)
+    replay_legs(
+        spark, topic.where(~before), root, MESSAGE_SCHEMA, "user_id", "timestamp",
+        lambda src: sessionizer_queries(spark, _stream(spark, src, MESSAGE_SCHEMA), root, state=state), legs=legs,
+    )
+    return read_published(spark, root).select("session_id", *FEED_COLUMNS)
+
+
 def stream_publish(spark: SparkSession, base_dir: str, legs: int = 2) -> DataFrame:
     """Publish the sessionizer's emissions as unkeyed JSON messages, and decode what was published."""
     return _raw_replay(spark, base_dir, "stream_publish", legs).select(*FEED_COLUMNS)
@@ -372,19 +416,16 @@ def archive_events(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFra
 def stream_gap_sessions(spark: SparkSession, base_dir: str, legs: int = 3) -> DataFrame:
     """Gap sessions kept up to date from the archive streamed in arrival order.
 
-    Each micro-batch is folded into the stored session table with
-    ``plans.jobs.add_gap_run`` under its batch id, so a replayed batch
-    replaces its own partials and late events re-number only their visitor.
+    Each micro-batch is folded into the stored session table as a run named for its
+    batch id, so a replayed batch changes nothing and late events rewrite only their visitor.
     """
-    from sessionflow.plans.jobs import add_gap_run
-
     root = run_dir(spark, "stream_gap_sessions")
-    store_dir = f"{root}/store"
+    table = GapSessionTable(spark, f"{root}/sessions", ARCHIVE_ORDER)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         rows = gap.with_event_time(batch.where(F.col("user_id").isNotNull()))
         if not rows.isEmpty():
-            add_gap_run(batch.sparkSession, store_dir, rows, batch_id)
+            table.add(rows, str(batch_id))
 
     def start(src: str):
         q = (
@@ -398,7 +439,7 @@ def stream_gap_sessions(spark: SparkSession, base_dir: str, legs: int = 3) -> Da
 
     replay_legs(spark, read_visitor_events(spark, base_dir), root, VISITOR_EVENT_SCHEMA,
                 "user_id", "arrival_ms", start, legs=legs, end_marker=False)
-    return spark.read.parquet(f"{store_dir}/sessions").drop("shard", "shards")
+    return table.sessions()
 
 
 def stream_watermarked_gap_sessions(

@@ -162,6 +162,17 @@ class TickSessionizer(StatefulProcessor):
 
     # -- callbacks -------------------------------------------------------------
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Take over what a batch job computed of the visitor's past (``operators.tick.state_at``)."""
+        for row in initialState.to_dict("records"):
+            h = {name: row.get(name) for name in HEADER.fieldNames()}
+            if not h["open"]:
+                h.update(session_id=None, last_ts=None, first_arrival=None)
+            elif self.with_events:
+                self.events.put([(e,) for e in row["events"]])
+            self._rearm(h)
+            self._save(h)
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         if key[0] is None:
             return iter(())

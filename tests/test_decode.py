@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, data_dir
 from sessionflow.operators.decode import classify_messages
-from sessionflow.plans import messages
+from sessionflow.plans import feed, messages
 
 # Made-up message bodies covering every decoding rule, including broken ones.
 CASES = [
@@ -19,6 +19,9 @@ CASES = [
     (b'{"timestamp": 7.99999999, "userId": 12.0}', "accepted", None, 7, "12.0", None),
     (b'{"timestamp": 1, "userId": 1.50}', "accepted", None, 1, "1.50", None),
     (b'{"timestamp": 1, "userId" : 1e3}', "accepted", None, 1, "1e3", None),
+    (b'{"key":{"userId":7},"timestamp":1,"userId":1.5}', "accepted", None, 1, "1.5", None),
+    (b'{"key":[{"userId":7}],"timestamp":1,"userId":10}', "accepted", None, 1, "10", None),
+    (b'{"timestamp":1,"userId":-0}', "accepted", None, 1, "-0", None),
     (b'{"timestamp":1,"userId":"a"}}', "rejected", "malformed", None, None, None),
     (b'{"timestamp":1,"userId":"a"} {"x":1}', "rejected", "malformed", None, None, None),
     (b'{"timestamp":1,"userId":"a"},{"x":1}', "rejected", "malformed", None, None, None),
@@ -71,3 +74,10 @@ def test_raw_queries_match_reference_sql(spark, name):
 def test_odd_tables_decode(spark):
     base = data_dir("odd")
     assert_same(messages.validate_events(spark, base), messages.VALIDATE_EVENTS_SQL, base)
+
+
+def test_filters_do_not_parse_again(spark):
+    base = data_dir("sf0.001")
+    for df in (messages.decode_events(spark, base), feed.decode_session_feed(spark, base)):
+        plan = df._jdf.queryExecution().executedPlan().toString().lower().replace("_", "")
+        assert "parsejson" in plan and not any("parsejson" in line for line in plan.splitlines() if "- *" in line and "filter " in line)

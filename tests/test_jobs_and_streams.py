@@ -42,11 +42,6 @@ def test_days_may_be_merged_in_any_order(spark, tmp_path):
     assert got.count() == got.select("session_id").distinct().count() > 0
 
 
-def test_incremental_gap_sessions_equal_batch(spark, tmp_path):
-    base = data_dir("sf0.001")
-    assert _same(jobs.incremental_gap_sessions(spark, base, str(tmp_path)), visitors.gap_sessions(spark, base))
-
-
 def test_streamed_snapshots_equal_batch_across_restarts(spark):
     base = data_dir("sf0.001")
     assert _same(streams.stream_snapshots(spark, base, legs=3), ticks.session_snapshots(spark, base))
@@ -57,6 +52,24 @@ def test_stream_sessionizer_equals_replay(spark):
     assert _same(streams.sessionize_restart(spark, base, legs=3), jobs.replay_session_feed(spark, base))
 
 
+def test_stream_goes_on_from_history(spark):
+    base = data_dir("sf0.001")
+    whole = jobs.replay_session_feed(spark, base)
+    open_at = [r.tick_ms for r in whole.where("status = 'OPEN'").select("tick_ms").orderBy("tick_ms").collect()]
+    cutover = open_at[len(open_at) * 3 // 4]
+    want = whole.where(F.col("tick_ms") >= cutover)
+    assert _same(streams.bootstrap_live_state(spark, base, cutover, legs=3), want)
+    before = whole.where(F.col("tick_ms") < cutover).select("session_id")
+    assert want.join(before, "session_id", "left_semi").count() > 0
+
+
+def test_cutover_is_the_last_midnight(spark):
+    base = data_dir("sf0.001")
+    last = messages.read_messages(spark, base).agg(F.max("arrival_ms")).first()[0]
+    want = jobs.replay_session_feed(spark, base).where(F.col("tick_ms") >= last - last % 86_400_000)
+    assert _same(streams.bootstrap_live_state(spark, base, legs=1), want)
+
+
 def test_stream_validate_equals_decode(spark):
     base = data_dir("sf0.001")
     assert _same(streams.stream_validate(spark, base), messages.decode_events(spark, base))
