@@ -2,9 +2,10 @@
 
 A phrase of two to four words is scored by how often it occurs beside how often its two parts do. All counts are
 exact. Only frequent words can be part of a frequent phrase, and only frequent pairs of a longer one, so words are
-counted first, then pairs, then longer phrases. Words get 16-bit numbers; a phrase is
-one 64-bit key, counted in quotient filters (``quotient``) that tasks build for their documents and
-merge slice by slice. The 65,535 most frequent words have numbers; phrases with other frequent words are counted as text.
+counted first, then pairs, then longer phrases. A word's number is its 32-bit checksum, so tasks need no dictionary, however
+many words there are. A phrase is its words' numbers side by side, counted in quotient filters (``quotient``)
+that tasks build for their documents and merge slice by slice. The few frequent words whose checksum another word of the
+corpus shares have no number; phrases with them are counted as text.
 
 Defined results: null text is empty, null language ``und``; repeated documents each count; an empty table, or one without
 frequent phrases, gives no rows. Extra columns are ignored.
@@ -17,27 +18,28 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionflow.functions.sizing import broadcast_if_small
 from sessionflow.llm import quotient
 from sessionflow.llm.common import documents, groups_of_bytes, stored, text_bytes
 
 LEAST, LONGEST, TOP = 30, 4, 2000
-# Numbered words, and the longest one in bytes; together they bound what goes to all tasks.
-NUMBERED, WORD_BYTES = 65_535, 64
 # Text taken at once, keys counted at once, distinct entries a task holds before it hands them on, and entries of a slice.
-TEXT_BYTES, KEYS, ENTRIES, SLICE_ENTRIES = 8 << 20, 4 << 20, 8 << 20, 4 << 20
-# Bits of the filters that tell which pairs or words may be frequent. They never deny a frequent one.
+TEXT_BYTES, KEYS, ENTRIES, SLICE_ENTRIES = 8 << 20, 4 << 20, 4 << 20, 4 << 20
+# Size of the filters that tell which words and pairs may be frequent, and which words have no number. They never
+# deny one that is; the few that they add are counted right all the same.
 FILTER_BITS = 25
 
 # A to Z count as a to z; a phrase never reaches over any of these marks, which all become a full stop.
 _PLAIN = bytes(46 if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _STOP = b"."
+_STOP_SUM = zlib.crc32(_STOP)
+_HALF = np.uint64(32)
 
 
 def _tokens(texts: Iterable[bytes]) -> list[bytes]:
@@ -85,24 +87,36 @@ def _holds(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (bits[at >> 6] >> (at & 63) & 1).astype(bool)
 
 
-def _keys(tokens: list[bytes], numbers: dict[bytes, int], sizes: tuple[int, ...], pairs: np.ndarray | None) -> np.ndarray:
+class Numbers:
+    """Word numbers. ``frequent`` and ``shared`` hold a bit for each checksum's last bits."""
+
+    def __init__(self, frequent: np.ndarray, shared: np.ndarray):
+        self.frequent, self.shared = frequent, shared
+
+    def of(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers, 0 for stops and for words that are rare or have none; and which words may be frequent without a number."""
+        sums = np.fromiter(map(zlib.crc32, tokens), np.int64, len(tokens))
+        place = sums & (1 << FILTER_BITS) - 1
+        good = _holds(self.frequent, place) & (sums != _STOP_SUM)
+        shared = good & _holds(self.shared, place)
+        return np.where(good & ~shared, sums, 0).astype(np.uint64), shared
+
+
+def _keys(ids: np.ndarray, sizes: tuple[int, ...], pairs: np.ndarray | None) -> np.ndarray:
     """Keys of all phrases of the given sizes; with ``pairs`` only of those whose neighbours may be frequent pairs."""
-    ids = np.fromiter(map(numbers.get, tokens, repeat(0)), np.uint64, len(tokens))
+    both = ids[:-1] << _HALF | ids[1:]
+    good = (ids[:-1] > 0) & (ids[1:] > 0)
+    if pairs is None:
+        return both[good][:, None]
+    good = np.flatnonzero(good)
+    good = good[_holds(pairs, (quotient.spread(both[good]) >> np.uint64(64 - FILTER_BITS)).astype(np.int64))]
+    linked = np.zeros(len(ids) + LONGEST, bool)
+    linked[good] = True
     found = []
     for size in sizes:
-        n = max(0, len(ids) - size + 1)
-        keys, good = np.zeros(n, np.uint64), np.ones(n, bool)
-        for i in range(size):
-            keys |= ids[i : i + n] << np.uint64(48 - 16 * i)
-            good &= ids[i : i + n] > 0
-        if pairs is not None:
-            places = np.flatnonzero(good)
-            for i in range(size - 1):
-                pair = ids[places + i] << np.uint64(48) | ids[places + i + 1] << np.uint64(32)
-                places = places[_holds(pairs, (quotient.mixed(pair) >> np.uint64(64 - FILTER_BITS)).astype(np.int64))]
-            found.append(keys[places])
-        else:
-            found.append(keys[good])
+        at = good[np.logical_and.reduce([linked[good + i] for i in range(size - 1)])]
+        rest = ids[at + 2] << _HALF
+        found.append(np.stack([both[at], rest | ids[at + 3] if size > 3 else rest], 1))
     return np.concatenate(found)
 
 
@@ -110,7 +124,7 @@ _SLICE = "lang string, slice int, runs binary, remainders binary, counts binary,
 
 
 def _filters(
-    batches: Iterable[pa.RecordBatch], numbers: dict[bytes, int], sizes: tuple[int, ...], pairs: np.ndarray | None, slice_bits: int
+    batches: Iterable[pa.RecordBatch], numbers: Numbers, sizes: tuple[int, ...], pairs: np.ndarray | None, slice_bits: int
 ) -> Iterator[pa.RecordBatch]:
     """Quotient filters of a task's phrases, in slices."""
     names = [f.split()[0] for f in _SLICE.split(", ")]
@@ -131,7 +145,7 @@ def _filters(
         held.clear()
 
     for lang, tokens in _by_language(batches):
-        waiting.setdefault(lang, []).append(_keys(tokens, numbers, sizes, pairs))
+        waiting.setdefault(lang, []).append(_keys(numbers.of(tokens)[0], sizes, pairs))
         if sum(len(k) for own in waiting.values() for k in own) >= KEYS:
             count()
         if sum(len(keys) for own in held.values() for keys, _ in own) >= ENTRIES:
@@ -140,16 +154,17 @@ def _filters(
     yield from handed_on()
 
 
-def _frequent(table: pa.Table, words: list[bytes], slice_bits: int, least: int) -> pa.Table:
-    """Frequent phrases of one slice, merged from the filters of all tasks; ``place`` is the mixed key."""
+def _frequent(table: pa.Table, columns: int, slice_bits: int, least: int) -> pa.Table:
+    """Frequent phrases of one slice, merged from the filters of all tasks; ``place`` is the first mixed number."""
     rows = zip(*(table[c].to_pylist() for c in ("slice", "runs", "remainders", "counts", "large")))
-    keys, counts = quotient.merged(quotient.unpacked(*row, slice_bits) for row in rows)
+    keys, counts = quotient.merged(quotient.unpacked(*row, slice_bits, columns) for row in rows)
     keys, counts = keys[counts >= least], counts[counts >= least]
     own = quotient.unmixed(keys)
-    ids = np.stack([own >> np.uint64(shift) & np.uint64(0xFFFF) for shift in (48, 32, 16, 0)], 1).tolist()
-    phrases = pa.array([b" ".join(words[i] for i in row if i) for row in ids], pa.binary()).cast(pa.string())
+    ids = [half for c in own.T for half in (c >> _HALF, c & np.uint64(0xFFFFFFFF))]
+    ids += [np.zeros(len(own), np.uint64)] * (LONGEST - len(ids))
     lang = pa.array([table["lang"][0].as_py()] * len(keys), pa.string())
-    return pa.table({"lang": lang, "phrase": phrases, "f": counts, "place": keys.view(np.int64)})
+    named = {f"w{i}": w.astype(np.int64) for i, w in enumerate(ids)}
+    return pa.table({"lang": lang, **named, "f": counts, "place": np.ascontiguousarray(keys[:, 0]).view(np.int64)})
 
 
 def _bits(places: DataFrame) -> np.ndarray:
@@ -163,69 +178,75 @@ def _bits(places: DataFrame) -> np.ndarray:
     return out
 
 
-def _spelled(batches: Iterable[pa.RecordBatch], numbers: dict[bytes, int], others: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases that hold a word without a number which may be frequent."""
+def _spelled(batches: Iterable[pa.RecordBatch], numbers: Numbers) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases that hold a word which may be frequent but has no number."""
+
     def phrases(tokens: list[bytes]) -> Iterator[bytes]:
-        plain = np.fromiter(map(numbers.get, tokens, repeat(0)), np.int64, len(tokens)) > 0
-        other = np.zeros(len(tokens), bool)
-        unknown = np.flatnonzero(~plain)
-        sums = np.fromiter((zlib.crc32(tokens[i]) & (1 << FILTER_BITS) - 1 for i in unknown), np.int64, len(unknown))
-        other[unknown] = _holds(others, sums)
-        other &= np.fromiter(map(_STOP.__ne__, tokens), bool, len(tokens))
+        ids, shared = numbers.of(tokens)
+        good = shared | (ids > 0)
         for size in range(2, LONGEST + 1):
             n = max(0, len(tokens) - size + 1)
-            good = np.logical_and.reduce([(plain | other)[i : i + n] for i in range(size)])
-            some = np.logical_or.reduce([other[i : i + n] for i in range(size)])
-            for i in np.flatnonzero(good & some).tolist():
+            whole = np.logical_and.reduce([good[i : i + n] for i in range(size)])
+            some = np.logical_or.reduce([shared[i : i + n] for i in range(size)])
+            for i in np.flatnonzero(whole & some).tolist():
                 yield b" ".join(tokens[i : i + size])
 
     return _added((lang, phrases(tokens)) for lang, tokens in _by_language(batches))
 
 
-def frequent_phrases(docs: DataFrame, least: int = LEAST, numbered: int = NUMBERED) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase`` and ``f`` of all phrases of one to four words that occur ``least`` times; and ``n`` by language."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counts = "lang string, phrase string, f long"
     words = stored(docs.mapInArrow(_words, counts).groupBy("lang", "phrase").agg(F.sum("f").alias("f")), "word_counts")
     sizes = stored(words.groupBy("lang").agg(F.sum("f").alias("n")), "language_sizes")
     frequent = words.where(F.col("f") >= least)
-    distinct = frequent.groupBy("phrase").agg(F.sum("f").alias("f"))
-    short = distinct.where(F.octet_length("phrase") <= WORD_BYTES)
-    known = [r.phrase.encode() for r in short.orderBy(F.desc("f"), "phrase").limit(numbered).collect()]
-    numbers = {w: i for i, w in enumerate(known, 1)}
+
+    # Numbers stand for one word each: those that also stand for another, frequent or not, are shared.
+    by_sum = words.groupBy(F.crc32(F.col("phrase").cast("binary")).alias("id")).agg(
+        F.max("f").alias("f"), F.min("phrase").alias("word"), (F.min("phrase") != F.max("phrase")).alias("shared")
+    )
+    by_sum = stored(by_sum.where(F.col("f") >= least), "word_numbers")
+    place = (F.col("id") % (1 << FILTER_BITS)).alias("place")
+    nothing = docs.sparkSession.range(1).select(F.lit(0).cast("long").alias("place"))
+    numbers = Numbers(_bits(by_sum.select(place)), _bits(by_sum.where("shared").select(place).union(nothing)))
 
     total = sizes.agg(F.sum("n")).first()[0] or 0
     slice_bits = max(0, math.ceil(math.log2(max(1, total * (LONGEST - 1) / SLICE_ENTRIES))))
-    spelling = [b"", *known]
+    spelling = broadcast_if_small(by_sum.select("id", "word"))
 
-    def phrases(lengths: tuple[int, ...], pairs: np.ndarray | None) -> DataFrame:
+    def counted(lengths: tuple[int, ...], pairs: np.ndarray | None) -> DataFrame:
+        columns = 1 if pairs is None else 2
         make = functools.partial(_filters, numbers=numbers, sizes=lengths, pairs=pairs, slice_bits=slice_bits)
         slices = docs.mapInArrow(make, _SLICE).groupBy("lang", "slice")
-        merged = slices.applyInArrow(lambda rows: _frequent(rows, spelling, slice_bits, least), f"{counts}, place long")
-        return stored(merged, "phrase_counts")
+        ids = ", ".join(f"w{i} long" for i in range(LONGEST))
+        return stored(
+            slices.applyInArrow(lambda rows: _frequent(rows, columns, slice_bits, least), f"lang string, {ids}, f long, place long"),
+            "phrase_counts",
+        )
 
-    two = phrases((2,), None)
+    two = counted((2,), None)
     pairs = _bits(two.select(F.shiftrightunsigned("place", 64 - FILTER_BITS).alias("place")))
-    found = frequent.union(two.drop("place")).union(phrases(tuple(range(3, LONGEST + 1)), pairs).drop("place"))
-    if distinct.count() > len(known):
-        rest = distinct.join(docs.sparkSession.createDataFrame([(w.decode(),) for w in known], "phrase string"), "phrase", "left_anti")
-        others = _bits(rest.select((F.crc32(F.col("phrase").cast("binary")) % (1 << FILTER_BITS)).alias("place")))
-        spelled = docs.mapInArrow(functools.partial(_spelled, numbers=numbers, others=others), counts)
-        found = found.union(spelled.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
-    return stored(found, "frequent_phrases"), sizes
+    phrases = two.union(counted(tuple(range(3, LONGEST + 1)), pairs))
+    for i in range(LONGEST):
+        phrases = phrases.join(spelling.withColumnsRenamed({"id": f"w{i}", "word": f"word{i}"}), f"w{i}", "left")
+    phrases = phrases.select("lang", F.concat_ws(" ", *[f"word{i}" for i in range(LONGEST)]).alias("phrase"), "f")
+    spelled = docs.mapInArrow(functools.partial(_spelled, numbers=numbers), counts)
+    spelled = spelled.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    return stored(frequent.union(phrases).union(spelled), "frequent_phrases"), sizes
 
 
 def _part(first: Column, size: Column) -> Column:
     return F.array_join(F.slice("words", first, size), " ")
 
 
-def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, numbered: int = NUMBERED) -> DataFrame:
+def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
     """lang, rank, phrase, a, l, r, n and score: each language's ``top`` phrases.
 
     ``a`` counts the phrase, ``l`` and ``r`` its parts where they score lowest, ``n`` all words. Phrases that mostly
     occur inside a longer frequent one are left out.
     """
-    known, sizes = frequent_phrases(docs, least, numbered)
+    known, sizes = frequent_phrases(docs, least)
     candidates = known.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
         "lang", "phrase", F.col("f").alias("a"), "k",

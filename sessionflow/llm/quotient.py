@@ -1,8 +1,8 @@
-"""Counting quotient filters: exact counters of 64-bit keys that store only a part of each key.
+"""Counting quotient filters: exact counters of keys that store only a part of each key.
 
-An invertible mix spreads the keys evenly. The first bits of a mixed key, its quotient, are told by
-the entry's place; only the others, its remainder, are stored, so no key is lost and
-each can be given back. Filters are sorted, so those of many shards merge like sorted lists. A filter is cut by its
+A key is a row of one or two 64-bit numbers. An invertible mix spreads the first numbers evenly. The first bits of a
+mixed key, its quotient, are told by the entry's place; only the others, its remainder, are stored, so no key is lost
+and each can be given back. Filters are sorted, so those of many shards merge like sorted lists. A filter is cut by its
 first bits into slices that merge apart from each other.
 """
 
@@ -17,39 +17,59 @@ _BACK = tuple(pow(m, -1, 1 << 64) for m in _ODD)
 _HALF = np.uint64(32)
 
 
-def mixed(keys: np.ndarray) -> np.ndarray:
-    """An even spread of 64-bit keys that ``unmixed`` takes back."""
-    x = keys ^ keys >> _HALF
+def spread(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers evenly spread, each to another one."""
+    x = x ^ x >> _HALF
     for m in _ODD:
         x = x * np.uint64(m)
         x ^= x >> _HALF
     return x
 
 
-def unmixed(keys: np.ndarray) -> np.ndarray:
-    x = keys.copy()
+def _gathered(x: np.ndarray) -> np.ndarray:
+    """What ``spread`` began with."""
+    x = x.copy()
     for m in reversed(_BACK):
         x ^= x >> _HALF
         x = x * np.uint64(m)
     return x ^ x >> _HALF
 
 
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Keys whose first number is evenly spread and depends on all; ``unmixed`` takes it back."""
+    out = keys.copy()
+    for other in keys.T[1:]:
+        out[:, 0] ^= spread(other)
+    out[:, 0] = spread(out[:, 0])
+    return out
+
+
+def unmixed(keys: np.ndarray) -> np.ndarray:
+    out = keys.copy()
+    out[:, 0] = _gathered(out[:, 0])
+    for other in keys.T[1:]:
+        out[:, 0] ^= spread(other)
+    return out
+
+
 def merged(filters: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Mixed keys in order and their counts, added up over sorted ``filters`` of the same form."""
+    """Mixed keys in order and their counts, added up over ``filters`` of the same form."""
     parts = list(filters)
     keys, counts = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-    order = np.argsort(keys, kind="stable")
+    order = np.lexsort(keys.T[::-1])
     return _added(keys[order], counts[order])
 
 
 def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The filter of unsorted ``keys``."""
-    ordered = np.sort(mixed(keys))
-    return _added(ordered, np.ones(len(ordered), np.int64))
+    own = mixed(keys)
+    own = np.sort(own, axis=0) if own.shape[1] == 1 else own[np.lexsort(own.T[::-1])]
+    return _added(own, np.ones(len(own), np.int64))
 
 
 def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    new = (keys[1:] != keys[:-1]).any(1)
+    first = np.flatnonzero(np.concatenate([[True], new])[: len(keys)])
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
@@ -61,9 +81,9 @@ def _quotient_bits(slice_bits: int) -> int:
 def packed(keys: np.ndarray, counts: np.ndarray, slice_bits: int) -> list[tuple[int, bytes, bytes, bytes, bytes]]:
     """A filter's slices that hold something: number, entries of each quotient, remainders, counts and counts above 254."""
     bits = _quotient_bits(slice_bits)
-    quotients = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    quotients = (keys[:, 0] >> np.uint64(64 - bits)).astype(np.int64)
     within = bits - slice_bits
-    remainders = keys.view(np.uint8).reshape(-1, 8)[:, : 8 - bits // 8]
+    remainders = np.delete(np.ascontiguousarray(keys).view(np.uint8), np.s_[8 - bits // 8 : 8], 1)
     small = np.minimum(counts, 255).astype(np.uint8)
     slices, first = np.unique(quotients >> within, return_index=True)
     out = []
@@ -74,13 +94,16 @@ def packed(keys: np.ndarray, counts: np.ndarray, slice_bits: int) -> list[tuple[
     return out
 
 
-def unpacked(number: int, runs: bytes, remainders: bytes, counts: bytes, large: bytes, slice_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The filter that a slice of ``packed`` holds."""
+def unpacked(number: int, runs: bytes, remainders: bytes, counts: bytes, large: bytes, slice_bits: int, columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The filter that a slice of ``packed`` holds, with keys of ``columns`` numbers."""
     bits = _quotient_bits(slice_bits)
     runs_ = np.frombuffer(runs, np.uint32)
     quotients = np.repeat(np.arange(len(runs_), dtype=np.uint64), runs_) + np.uint64(number << (bits - slice_bits))
-    wide = np.zeros((len(quotients), 8), np.uint8)
-    wide[:, : 8 - bits // 8] = np.frombuffer(remainders, np.uint8).reshape(len(quotients), -1)
+    wide, told = np.zeros((len(quotients), 8 * columns), np.uint8), 8 - bits // 8
+    stored = np.frombuffer(remainders, np.uint8).reshape(len(quotients), 8 * columns - bits // 8)
+    wide[:, :told], wide[:, 8:] = stored[:, :told], stored[:, told:]
+    keys = wide.view(np.uint64)
+    keys[:, 0] |= quotients << np.uint64(64 - bits)
     counts_ = np.frombuffer(counts, np.uint8).astype(np.int64)
     counts_[counts_ == 255] = np.frombuffer(large, np.int64)
-    return wide.view(np.uint64).ravel() | quotients << np.uint64(64 - bits), counts_
+    return keys, counts_

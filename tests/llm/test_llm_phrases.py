@@ -1,6 +1,7 @@
 """Operators that look for phrases in whole texts, against plain searches."""
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -78,12 +79,13 @@ def test_spans_equal_a_plain_search(spark, most):
 def test_filters_give_back_all_keys():
     r = np.random.default_rng(8)
     keys = np.concatenate([r.integers(0, 1 << 64, 3000, np.uint64), np.repeat(r.integers(0, 1 << 64, 5, np.uint64), [1, 2, 254, 255, 900])])
-    assert (quotient.unmixed(quotient.mixed(keys)) == keys).all()
-    for bits in (0, 3, 9):
-        halves = [quotient.counted(k) for k in (keys[::2], keys[1::2])]
-        slices = [quotient.unpacked(*s, bits) for own in halves for s in quotient.packed(*own, bits)]
+    for bits, columns in ((0, 1), (3, 1), (9, 1), (0, 2), (6, 2)):
+        own = np.stack([keys, keys % np.uint64(3)], 1)[:, :columns]
+        assert (quotient.unmixed(quotient.mixed(own)) == own).all()
+        halves = [quotient.counted(k) for k in (own[::2], own[1::2])]
+        slices = [quotient.unpacked(*s, bits, columns) for half in halves for s in quotient.packed(*half, bits)]
         found, counts = quotient.merged(slices)
-        assert dict(zip(quotient.unmixed(found).tolist(), counts.tolist())) == Counter(keys.tolist())
+        assert dict(zip(map(tuple, quotient.unmixed(found).tolist()), counts.tolist())) == Counter(map(tuple, own.tolist()))
 
 
 def _plain_collocations(docs, least, top):
@@ -109,16 +111,17 @@ def _plain_collocations(docs, least, top):
     ]
 
 
-@pytest.mark.parametrize("numbered", [65_535, 5])
-def test_collocations_equal_a_plain_count(spark, numbered):
+def test_collocations_equal_a_plain_count(spark):
     r = np.random.default_rng(9)
-    words = ["New", "york", "the", "été", "a-b", "\x00", "x\x1cy", "of", "z" * 100]
+    # The checksums of "plumless" and "buckeroo" are equal.
+    words = ["New", "york", "the", "été", "a-b", "\x00", "x\x1cy", "plumless", "z" * 100]
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
     docs = []
     for i in range(150):
         text = "".join(words[w] + [" ", "  ", "\t", ". ", "\n"][int(s)] for w, s in zip(r.integers(0, 9, 30), r.choice(5, 30, p=[0.7, 0.1, 0.1, 0.05, 0.05])))
         docs.append((text + " new York of the été", [None, "en", "und"][i % 3]))
-    docs += [(None, "en"), ("", None), ("new york " * 5000, "en"), ("only once here", "xx")]
+    docs += [("buckeroo new york the", "en"), (None, "en"), ("", None), ("new york " * 5000, "en"), ("only once here", "xx")]
     df = spark.createDataFrame(docs, "text string, lang string").withColumn("phrase", F.lit(1))
-    got = collocations.collocations(df, least=6, top=40, numbered=numbered)
+    got = collocations.collocations(df, least=6, top=40)
     assert sorted(map(tuple, got.collect())) == sorted(_plain_collocations(docs, 6, 40))
     assert collocations.collocations(df.limit(0)).count() == 0
