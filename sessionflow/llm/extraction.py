@@ -38,6 +38,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORD = re.compile(r"\w+")
 # Elements whose content is never text of the page.
 SILENT = frozenset("script style noscript template svg math iframe object canvas audio video select textarea button title".split())
+# Those of them that hold plain text up to their end tag, or to the end of the page. The others' start tag is passed over if no end tag follows.
+RAW = frozenset("script style textarea title".split())
+# A button that seems to hold one of these was never closed.
+_BEYOND_BUTTON = re.compile(r"<(?:p|h[1-6]|article|section|button)\b", re.I)
 # Those of them that a slash at the end of the tag closes.
 DRAWN = frozenset("svg math".split())
 # Elements that stay within a block.
@@ -112,6 +116,10 @@ def blocks(html: str) -> list[Block]:
     text: list[str] = []
     links = at = regions = anchor = 0
     stack = [Place()]
+    # Tags end here; what follows is text. Without this each < would be looked at up to the end of the page.
+    last = html.rfind(">") + 1
+    # The next end tag of silent elements, kept so that the page is searched for it once; None if there is none.
+    ends: dict[str, re.Match | None] = {}
 
     def close() -> None:
         nonlocal links
@@ -126,17 +134,24 @@ def blocks(html: str) -> list[Block]:
             text.append(part)
             links += len(part) if anchor else 0
 
-    while m := _TAG.search(html, at):
+    while m := _TAG.search(html, at, last):
         add(html[at : m.start()])
         at = m.end()
         if m[2] is None:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(html)
             continue
         tag = m[2].lower()
         if tag == "a":
             anchor = not m[1]
         if tag in SILENT and not m[1] and not (tag in DRAWN and m[3].endswith("/")):
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            if tag not in ends or ends[tag] and ends[tag].start() < at:
+                ends[tag] = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at, last)
+            end = ends[tag]
+            if not end:
+                at = len(html) if tag in RAW else at
+            elif tag != "button" or not _BEYOND_BUTTON.search(html, at, end.start()):
+                at = end.end()
         if tag in INLINE or tag in SILENT:
             continue
         close()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sessionflow.llm.common import documents, stored
 from sessionflow.llm.cutting import cut, length_classes
 from sessionflow.llm.numbering import numbered
-from sessionflow.llm.tokens import tokenizer
+from sessionflow.llm.tokens import token_ids, tokenizer
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 0
@@ -37,11 +37,11 @@ _PIECE = pa.schema(
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], vocabulary: bytes, most: int) -> Iterator[pa.RecordBatch]:
-    encode, classes = tokenizer(vocabulary).encode_ordinary, length_classes(most)
+    encoding, classes = tokenizer(vocabulary), length_classes(most)
     for batch in batches:
         rows = []
         for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.array([*encode(text.as_py() or ""), END_TOKEN], "<u4").tobytes()
+            ids = np.array([*token_ids(encoding, text.as_py() or ""), END_TOKEN], "<u4").tobytes()
             n = len(ids) // 4
             for start in range(0, n, most):
                 length = min(most, n - start)
