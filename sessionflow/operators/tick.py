@@ -67,9 +67,12 @@ def assign_ticks(
     gap_ms: int = GAP_MS,
     flush_ms: int = FLUSH_MS,
     split_ms: int = SPLIT_MS,
+    began: str | None = None,
 ) -> DataFrame:
     """Every input event with its tick-policy session and emission range.
 
+    ``began`` names a column with the arrival of the visitor's very first event, where that is not among ``events``.
+
     ``ts`` must already be filled (see ``with_event_time``). Adds:
     ``a0``; ``k_first``, ``k_close``, ``k_last`` (tick numbers); ``is_new``;
     ``session_no`` (1 for the visitor's first); ``position`` (1-based place in
@@ -92,9 +95,9 @@ def assign_ticks(
         "_loc_hi_before", F.max(T).over(w_loc.rowsBetween(*_BEFORE))
     ).withColumn("_loc_idx", F.row_number().over(w_loc))
     b1 = ev.groupBy(*kb).agg(
-        F.min(A).alias("_minA"), F.max(A).alias("_maxA"), F.max(T).alias("_maxT"), F.count(F.lit(1)).alias("_n")
+        F.min(F.least(A, began) if began else A).alias("_began"), F.min(A).alias("_minA"), F.max(A).alias("_maxA"), F.max(T).alias("_maxT"), F.count(F.lit(1)).alias("_n")
     )
-    a0 = F.min("_minA").over(Window.partitionBy(key))
+    a0 = F.min("_began").over(Window.partitionBy(key))
     b1 = (
         b1.withColumn("a0", a0)
         .withColumn("_hi_in", F.max("_maxT").over(w_b.rowsBetween(*_BEFORE)))
@@ -107,7 +110,7 @@ def assign_ticks(
         .withColumn("_kf_next", F.lead(_kfirst(F.col("_minA"), F.col("a0"), flush_ms)).over(w_b))
         .select(*kb, "a0", "_hi_in", "_cnt_in", "_kc_in", "_kf_next")
     )
-    ev = ev.join(b1, kb)
+    ev = ev.drop("a0").join(b1, kb)
     hi = F.greatest(F.col("_hi_in"), F.col("_loc_hi"))
     ev = (
         ev.withColumn("hi_before", F.greatest(F.col("_hi_in"), F.col("_loc_hi_before")))
@@ -204,6 +207,13 @@ def tick_sessions(
     )
 
 
+def between(assigned: DataFrame, after_ms: int, until_ms: int, flush_ms: int = FLUSH_MS) -> DataFrame:
+    """``assigned`` with only the ticks later than ``after_ms`` and not later than ``until_ms``."""
+    first = floor_div(F.lit(after_ms) - F.col("a0"), flush_ms) + 1
+    last = floor_div(F.lit(until_ms) - F.col("a0"), flush_ms)
+    return assigned.withColumns({"k_first": F.greatest("k_first", first), "k_last": F.least("k_last", last)})
+
+
 def snapshots(assigned: DataFrame, key: str = "user_id", flush_ms: int = FLUSH_MS) -> DataFrame:
     """One row per emission: every OPEN snapshot and the CLOSED row.
 

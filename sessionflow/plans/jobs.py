@@ -48,7 +48,18 @@ def tick_feed(
     ``event_count`` events of the session in arrival order. Ids depend on
     ``id_parts`` too, so that sessions can be sent again under new ids.
     """
-    a = tick.assign_ticks(events, order=order, gap_ms=gap_ms, flush_ms=flush_ms)
+    return feed_of(tick.assign_ticks(events, order=order, gap_ms=gap_ms, flush_ms=flush_ms), order, flush_ms, closed_only, id_parts)
+
+
+def feed_of(
+    a: DataFrame,
+    order: Sequence[str] = RAW_ORDER,
+    flush_ms: int = FLUSH_MS,
+    closed_only: bool = False,
+    id_parts: Sequence[Column] = (),
+    ticks: tuple[int, int] | None = None,
+) -> DataFrame:
+    """``tick_feed`` of events that ``tick.assign_ticks`` has placed; with ``ticks`` only emissions after the first instant, up to the second."""
     item = F.struct(
         F.col("arrival_ms"),
         *[F.col(c) for c in order],
@@ -80,7 +91,8 @@ def tick_feed(
             (F.col("k_close") - F.col("k_first")).alias("open_snapshots"),
         )
     else:
-        snaps = tick.snapshots(a, flush_ms=flush_ms).drop("k")
+        due = tick.between(a, *ticks, flush_ms) if ticks else a
+        snaps = tick.snapshots(due, flush_ms=flush_ms).drop("k")
         rows = snaps.join(sess.select("user_id", "session_no", "session_id", "items"), ["user_id", "session_no"])
     events_json = F.concat(F.lit("["), F.array_join(F.slice("items", 1, F.col("event_count")), ","), F.lit("]"))
     return rows.withColumn(

@@ -32,6 +32,7 @@ from sessionflow.plans.messages import committed_start, from_offsets
 from sessionflow.sources import replay, store
 from sessionflow.sources.tables import MESSAGE_SCHEMA, VISITOR_EVENT_SCHEMA, read_messages, read_table, read_visitor_events
 from sessionflow.streaming.processor import EMISSION, TickSessionizer
+from sessionflow.streaming.spread import SpreadSessionizer
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -266,11 +267,27 @@ def sessionizer_queries(
     return [quarantine, _file_sink(_feed_messages(emissions), root, "feed", every=every)]
 
 
+def spread_sessionizer_query(
+    messages: DataFrame, root: str, gap_ms: int = GAP_MS, flush_ms: int = FLUSH_MS
+) -> StreamingQuery:
+    """The sessionizer for replays and backfills, whose batches are large; arrival is the message time.
+
+    Publishes and quarantines below ``root`` as ``sessionizer_queries`` does, but spreads each visitor over many tasks.
+    """
+    return (
+        messages.withColumn("arrival_ms", message_ms(F.col("timestamp")))
+        .writeStream.foreachBatch(SpreadSessionizer(root, gap_ms, flush_ms).take)
+        .option("checkpointLocation", f"{root}/checkpoints/feed")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def _raw_replay(spark: SparkSession, base_dir: str, job: str, legs: int) -> DataFrame:
     root = run_dir(spark, job)
     replay_legs(
         spark, read_messages(spark, base_dir), root, MESSAGE_SCHEMA, "user_id", "timestamp",
-        lambda src: sessionizer_queries(spark, _stream(spark, src, MESSAGE_SCHEMA), root), legs=legs,
+        lambda src: [spread_sessionizer_query(_stream(spark, src, MESSAGE_SCHEMA), root)], legs=legs,
     )
     return read_published(spark, root)
 

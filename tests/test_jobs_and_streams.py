@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of
+from sessionflow.operators import decode
 from sessionflow.plans import feed, jobs, messages, ticks, visitors
 from sessionflow.streaming import jobs as streams
 from sessionflow.streaming.ordering import in_order
-from sessionflow.streaming.processor import TickSessionizer
+from sessionflow.streaming.processor import END_OF_INPUT_MS, TickSessionizer
+from sessionflow.streaming.spread import SpreadSessionizer
 
 
 def _same(a, b):
@@ -63,6 +65,37 @@ def test_stream_goes_on_from_history(spark):
     assert want.join(before, "session_id", "left_semi").count() > 0
 
 
+def test_one_visitor_is_spread_over_tasks(spark, tmp_path):
+    # Made-up clicks: one visitor sends most of them in bursts over a day, some late and some dated ahead.
+    r = random.Random(11)
+    rows = []
+    for i in range(1_500):
+        at = r.randrange(12) * 7_200_000 + r.randrange(600_000)
+        body = f'{{"timestamp": {at - r.choice([0, 0, 9, 4_000_000, -900_000])}, "userId": "{"hot" if i % 5 else f"u{i % 40}"}"}}'
+        rows.append((at, i, body.encode()))
+    topic = spark.createDataFrame(rows, "arrival_ms long, offset long, value binary").withColumns(
+        {"partition": F.lit(0), "key": F.lit(None).cast("binary")}
+    )
+    job = SpreadSessionizer(str(tmp_path))
+    cuts = [-1, 29_000_000, 29_000_000, 90_000_000]
+    # So few rows would else be put together or broadcast.
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    for n, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        part = topic.where((F.col("arrival_ms") > low) & (F.col("arrival_ms") <= high))
+        job.take(part, n)
+    job.take(part, n)  # as after a failure between the batch's work and its commit
+    for name in large:
+        spark.conf.unset(name)
+    end = topic.limit(1).withColumns({"arrival_ms": F.lit(END_OF_INPUT_MS + 1), "value": F.lit(b"")})
+    job.take(end, 9)
+    got = spark.read.parquet(str(tmp_path / "feed")).select("tick_ms", "value")
+    assert _same(got, jobs.tick_feed(decode.decode_events(topic)).select("tick_ms", "value"))
+    placed = spark.read.parquet(str(tmp_path / "placed" / "batch=000000002")).where("user_id = 'hot'")
+    assert placed.select(F.input_file_name()).distinct().count() > 2
+
+
 def test_cutover_is_the_last_midnight(spark):
     base = data_dir("sf0.001")
     last = messages.read_messages(spark, base).agg(F.max("arrival_ms")).first()[0]
