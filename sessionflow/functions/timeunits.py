@@ -12,6 +12,7 @@ MINUTE_MS = 60_000
 
 # End of the year 9999. Event times beyond it are kept, but count as this instant when a session closes.
 LAST_MS = 253_402_300_799_999
+FIRST_MS = -377_673_580_800_000
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
@@ -36,8 +37,8 @@ def floor_to(x: Column, n: int) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond column."""
-    return F.to_date(F.timestamp_millis(ms))
+    """UTC calendar date of an epoch-millisecond column; instants after the year 9999 or before -9999 count as its ends."""
+    return F.to_date(F.timestamp_millis(F.greatest(F.least(ms, F.lit(LAST_MS)), F.lit(FIRST_MS))))
 
 
 def message_ms(ts: Column) -> Column:
