@@ -49,13 +49,13 @@ def _parsed(messages: DataFrame) -> DataFrame:
     """Feed messages with the JSON of their events, the marks of all of them, and whether their fields give their exact bytes."""
     m = feed.parse_feed(messages)
     texts = F.transform("events", lambda e: event_json(e["timestamp"], e["userId"], e["eventType"]))
-    m = m.withColumn("items", F.when(F.col("readable"), texts))
+    m = computed_once(m.withColumn("items", F.when(F.col("readable"), texts)), "items")
     again = session_message(
         F.concat(F.lit("["), F.array_join("items", ","), F.lit("]")), F.col("last_event_ms"), F.col("status"), F.col("session_id")
     )
     regular = F.coalesce(again.cast("binary") == F.col("value"), F.lit(False))
     m = m.select(*_PLACE, "value", "session_id", "status", "last_event_ms", "event_count", "items", regular.alias("regular"), *[c.alias(n) for c, n in zip(_marks(F.col("items")), _MARKS)])
-    return computed_once(m, "regular")
+    return computed_once(m, "regular", *_MARKS)
 
 
 class FeedArchive:
