@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of
+from sessionflow.functions.timeunits import utc_date
 from sessionflow.operators import decode, gap
 from sessionflow.plans import gap_table, messages, visitors
 from sessionflow.plans.gap_table import ARCHIVE_ORDER, RECOVERED, TOPIC_ORDER, GapSessionTable
@@ -84,3 +85,9 @@ def test_recovery_stopped_before_the_quarantine_shrank(spark, tmp_path):
     quarantine.keep = held
     assert gap_table.recover_quarantined(quarantine, table) == 1 and gap_table.recover_quarantined(quarantine, table) == 0
     assert [(r.event_count, r[RECOVERED]) for r in table.sessions().collect()] == [(2, 1)] and quarantine.spoilt().count() == 1
+
+
+def test_extreme_times_have_a_date(spark):
+    ends = spark.createDataFrame([(2**63 - 1,), (-(2**63),), (86_400_000,)], "ms long")
+    got = [r[0] for r in ends.select(utc_date(F.col("ms")).cast("string")).collect()]
+    assert got[0].endswith("9999-12-31") and got[1].startswith("-") and got[2] == "1970-01-02"
