@@ -7,8 +7,8 @@ the least cosine that a vector there needs. A need above 1 skips the bucket. A h
 where the query is largest, a vector with this cosine must lie in a narrow range. A low one prunes
 by length: only the first vectors of the bucket are long enough. What is left is multiplied out exactly.
 
-Queries and buckets meet as packed blocks, each pair of blocks once, and every pair returns at
-most k results a query.
+Queries are packed into blocks. Which blocks a bucket must meet is settled on their lengths and scores alone; then
+those blocks are copied to the bucket, and every pair returns at most k results a query.
 
 Defined results: vectors that are null or hold a null or non-finite component, and rows without an id, take no
 part; vectors of different dimension do not meet; of equal scores the smaller ids win; rows under one id are not
@@ -36,6 +36,8 @@ BUCKET_VECTORS, QUERY_VECTORS = 1024, 256
 COORDINATE_COSINE = 0.4
 # Sums below this are exact in floating point.
 EXACT = float(1 << 53)
+# Buckets of one dimension are dealt into so many parts when they are matched with query blocks.
+PARTS = 64
 _PACKED = "dimensions int, longest double, ids binary, vectors binary"
 
 
@@ -131,8 +133,11 @@ class Bucket:
 
 
 def _floors(batch: pa.RecordBatch, seed: tuple[bytes, bytes], k: int) -> pa.RecordBatch:
-    """``floors``: for each query, the k-th best score among the seed's vectors, or minus infinity."""
-    bucket, out = Bucket(*seed), []
+    """``floors``: for each query, the k-th best score among the seed's vectors, or minus infinity.
+
+    ``reach`` is the least length of a vector that could give one of the block's queries its floor.
+    """
+    bucket, out, reach = Bucket(*seed), [], []
     for ids, vectors in zip(batch["ids"].to_pylist(), batch["vectors"].to_pylist()):
         names, queries = _unpacked(ids, vectors)
         floors = np.full(len(names), -np.inf)
@@ -141,7 +146,21 @@ def _floors(batch: pa.RecordBatch, seed: tuple[bytes, bytes], k: int) -> pa.Reco
                 scores = bucket.search(n, q, -np.inf, k)[1]
                 floors[i] = scores[-1] if len(scores) == k else -np.inf
         out.append(floors.tobytes())
-    return batch.append_column("floors", pa.array(out, pa.binary()))
+        size = np.sqrt((queries.astype(np.float64) ** 2).sum(1))
+        least = np.full(len(names), -np.inf)
+        np.divide(floors, size, out=least, where=(floors > 0) & (size > 0))
+        reach.append(float(least.min()) * (1 - 1e-9))
+    return batch.append_column("floors", pa.array(out, pa.binary())).append_column("reach", pa.array(reach, pa.float64()))
+
+
+def meetings(blocks: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``block`` and ``bucket`` of each pair in which a query may find one of its best.
+
+    ``blocks`` has block, dimensions and reach, ``buckets`` bucket, dimensions and longest.
+    """
+    dealt = buckets.select("bucket", "dimensions", "longest", F.pmod(F.xxhash64("bucket"), F.lit(PARTS)).alias("part"))
+    asked = blocks.select("block", "dimensions", "reach", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
+    return dealt.join(asked, ["dimensions", "part"]).where("longest >= reach").select("block", "bucket")
 
 
 def _searched(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -163,26 +182,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), "embedding")
     whole = stored(map_batches(rows, _whole, "id long, vector array<long>, length double, dimensions int"), "whole_vectors")
     by_length = whole.repartitionByRange("dimensions", F.desc("length"), "id").sortWithinPartitions("dimensions", F.desc("length"), "id")
-    buckets = stored(by_length.mapInArrow(functools.partial(_packed, size=BUCKET_VECTORS), _PACKED), "vector_buckets")
+    buckets = by_length.mapInArrow(functools.partial(_packed, size=BUCKET_VECTORS), _PACKED)
+    buckets = stored(buckets.withColumn("bucket", F.monotonically_increasing_id()), "vector_buckets")
     queries = whole.where(is_query).repartition("dimensions", F.pmod("id", F.lit(1009))).sortWithinPartitions("dimensions")
     blocks = queries.mapInArrow(functools.partial(_packed, size=QUERY_VECTORS), _PACKED)
     seed = buckets.orderBy(F.desc("longest")).select("ids", "vectors").first()
     if seed is None:
         return whole.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"), F.col("id").alias("score"))
-    blocks = map_batches(blocks, _floors, f"{_PACKED}, floors binary", seed=(bytes(seed.ids), bytes(seed.vectors)), k=k)
+    blocks = map_batches(blocks, _floors, f"{_PACKED}, floors binary, reach double", seed=(bytes(seed.ids), bytes(seed.vectors)), k=k)
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "query_blocks")
-    # Each bucket is dealt to every block of its dimension; a block comes once for each of the parts that buckets are dealt in.
-    parts = max(1, buckets.count() // 4)
-    targets = blocks.groupBy("dimensions").agg(F.collect_list("block").alias("blocks"))
-    dealt = buckets.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts))).join(targets, "dimensions")
-    dealt = dealt.select("ids", "vectors", "part", F.explode("blocks").alias("block"))
-    asked = blocks.select(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), "floors",
-    )
-    found = map_batches(
-        dealt.join(asked, ["block", "part"]).drop("block", "part"), _searched, "query_id long, vec_id long, score long", k=k
+    asked = meetings(blocks, buckets).join(
+        blocks.select("block", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), "floors"), "block"
     )
+    pairs = asked.join(buckets.select("bucket", "ids", "vectors"), "bucket").drop("block", "bucket")
+    found = map_batches(pairs, _searched, "query_id long, vec_id long, score long", k=k)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -90,6 +90,18 @@ def test_patterns_hold_every_item():
     assert sum(n for _, n in found) <= 1.05 * (wanted @ lengths) / 100 + 1
 
 
+def test_generated_patterns_beat_the_greedy_start():
+    # Longest first puts 4 + 4 and 3 + 3 + 3 together; only 4 + 3 + 3 fills a bin of 10.
+    found = cutting.cut(np.array([3, 4]), np.array([1200, 600]), 10)
+    assert sum(n for _, n in found) == 600 and [p.tolist() for p, _ in found] == [[2, 1]]
+
+
+def test_hopeless_buckets_meet_no_queries(spark):
+    blocks = spark.createDataFrame([(0, 2, 5.0), (1, 2, float("-inf")), (2, 3, 0.0)], "block long, dimensions int, reach double")
+    buckets = spark.createDataFrame([(0, 2, 9.0), (1, 2, 4.0)], "bucket long, dimensions int, longest double")
+    assert sorted(map(tuple, topk.meetings(blocks, buckets).select("block", "bucket").collect())) == [(0, 0), (1, 0), (1, 1)]
+
+
 def test_packed_sequences_give_back_all_tokens(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = ["word " * n + "é漢" for n in range(0, 900, 13)] + [None, "", "x" * 5000, "", " \n\n a"]
