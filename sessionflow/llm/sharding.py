@@ -65,7 +65,8 @@ def kd_shards(rows: DataFrame, dimensions: list[str], shards: int = SHARDS) -> D
         ends = spark.createDataFrame(ends, "shard int, end long, step int")
         step = F.when(F.col("position") >= F.col("end"), F.col("step")).otherwise(0)
         placed = ranked.join(F.broadcast(ends), "shard", "left").withColumn("shard", F.col("shard") + step)
-        placed = placed.select(*rows.columns, "shard")
+        # Stored, a level is worked out once, not again for each level below it.
+        placed = stored(placed.select(*rows.columns, "shard"), "shard_level")
         leaves = {
             k: n
             for first, count in leaves.items()
@@ -86,9 +87,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         ),
         "shard_metadata",
     )
-    placed = stored(
-        kd_shards(rows, ["length", "origin", "language"], shards).select("id", "size", "text_crc32", "shard"), "shards"
-    )
+    placed = kd_shards(rows, ["length", "origin", "language"], shards).select("id", "size", "text_crc32", "shard")
     return numbered(placed, F.col("shard"), ["id", "text_crc32"], "slot").withColumnRenamed("id", "doc_id")
 
 
