@@ -7,8 +7,8 @@ source and language so end up together, and shards have nearly equal bytes.
 
 All nodes of a level are split by the same few aggregations, whatever the number
 of documents; the driver sees one row a node. Where many documents share a value
-(a source may hold a third of them), a hash of the id orders them, so that a cut
-can fall among them.
+(a source may hold a third of them), a checksum of the text orders them, and then a hash of
+the id. So equal texts share a shard, but for the few groups on which a cut must fall.
 
 Defined results: null text has no bytes; null metadata is a value of its own; equal rows
 go to one shard; an empty table gives no rows. Extra columns are ignored.
@@ -43,7 +43,7 @@ def _splits(placed: DataFrame, leaves: dict[int, int], dimensions: list[str]) ->
 
 
 def kd_shards(rows: DataFrame, dimensions: list[str], shards: int = SHARDS) -> DataFrame:
-    """``rows`` with ``shard``; they have ``id``, ``size`` and the dimensions.
+    """``rows`` with ``shard``; they have ``id``, ``size``, ``text_crc32`` and the dimensions.
 
     A dimension's values lie between 0 and 1. While the tree grows, a node bears
     the number of its first shard.
@@ -53,12 +53,13 @@ def kd_shards(rows: DataFrame, dimensions: list[str], shards: int = SHARDS) -> D
     while splits := _splits(placed, leaves, dimensions):
         plan = spark.createDataFrame(splits, "shard int, axis int, low double, width double, goal double")
         value = (F.element_at(F.array(*dimensions), F.col("axis") + 1) - F.col("low")) / F.col("width")
-        # 16 bits of the value, then 16 of a hash that orders equal values.
-        position = F.shiftleft(F.floor(value * 65_535), 16) + F.pmod(F.xxhash64("id"), F.lit(1 << 16))
+        # 16 bits each of the value, of a hash that keeps equal texts together, and of one that orders those.
+        text, own = (F.pmod(F.xxhash64(c), F.lit(1 << 16)) for c in ("text_crc32", "id"))
+        position = F.shiftleft(F.floor(value * 65_535), 32) + F.shiftleft(text, 16) + own
         ranked = placed.join(F.broadcast(plan), "shard", "left").withColumn("position", position)
         cuts = weighted_cuts(
             ranked.where("axis is not null").select("shard", "position", F.col("size").alias("weight")),
-            plan.select("shard", "goal"), "shard", 2,
+            plan.select("shard", "goal"), "shard", 3,
         )
         goal = {s[0]: s[-1] for s in splits}
         ends = [(r.shard, r.cut + int(r.before + r["at"] / 2 < goal[r.shard]), leaves[r.shard] // 2) for r in cuts.collect()]

@@ -44,6 +44,14 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 200:03}", "web", "en") for i in range(1000)], "doc_id long, text string, source string, lang string")
+    got = sharding.shard_documents(docs, shards=4).toPandas()
+    # Three cuts can each split one group of copies.
+    assert (got.groupby("text_crc32").shard.nunique() > 1).sum() <= 3
+    assert got.groupby("shard")["size"].sum().between(2_200, 2_300).all()
+
+
 def test_golay_keys_meet_within_two_bits():
     words = np.arange(1 << 11)  # one word of each coset; keys move with the codewords
     own = golay.keys(words)
