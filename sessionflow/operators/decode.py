@@ -76,6 +76,30 @@ def _number_text(body: Column) -> Column:
     return F.when(parsed.rlike("^-?[1-9][0-9]*$"), parsed).otherwise(F.get(same, F.lit(0)))
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Add ``_v``: the body as a variant if it is one JSON object, else null."""
+    text = F.col("value").cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    parsed = messages.withColumn(
+        "_body", F.when(F.is_valid_utf8(text) & text.rlike(_OBJECT_TEXT), F.try_parse_json(framed))
+    )
+    whole = F.try_variant_get("_body", "$[1]", "string") == _END
+    return parsed.withColumn("_v", F.when(whole, F.try_variant_get("_body", "$[0]", "variant"))).drop("_body")
+
+
+def named_visitor(messages: DataFrame) -> DataFrame:
+    """Add ``named``: the ``userId`` of a body that is one JSON object, whatever else is wrong with it.
+
+    A number counts by its literal text; other values that are not text name nobody.
+    """
+    fields = _parsed(messages).withColumn("_uidv", F.try_variant_get("_v", "$.userId", "variant")).drop("_v")
+    kind = F.schema_of_variant("_uidv")
+    named = F.when(_is_numeric(kind), _number_text(F.col("value").cast("string"))).when(
+        kind == "STRING", F.try_variant_get("_uidv", "$", "string")
+    )
+    return computed_once(fields.withColumn("named", named).drop("_uidv"), "named")
+
+
 def classify_messages(messages: DataFrame, any_field: bool = False) -> DataFrame:
     """Add the outcome, reason and decoded event columns to a message table.
 
@@ -91,13 +115,7 @@ def classify_messages(messages: DataFrame, any_field: bool = False) -> DataFrame
     columns leave through a generator, since filters on them would otherwise
     move below these projections and parse every body again.
     """
-    text = F.col("value").cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
-    parsed = messages.withColumn(
-        "_body", F.when(F.is_valid_utf8(text) & text.rlike(_OBJECT_TEXT), F.try_parse_json(framed))
-    )
-    whole = F.try_variant_get("_body", "$[1]", "string") == _END
-    parsed = parsed.withColumn("_v", F.when(whole, F.try_variant_get("_body", "$[0]", "variant"))).drop("_body")
+    text, parsed = F.col("value").cast("string"), _parsed(messages)
     v = F.col("_v")
     fields = parsed.select(
         "*",
