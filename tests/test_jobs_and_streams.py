@@ -6,12 +6,14 @@ import weakref
 from unittest.mock import MagicMock
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of
 from sessionflow.operators import decode
 from sessionflow.plans import feed, jobs, messages, ticks, visitors
+from sessionflow.sources import store
 from sessionflow.streaming import jobs as streams
 from sessionflow.streaming.ordering import in_order
 from sessionflow.streaming.processor import END_OF_INPUT_MS, TickSessionizer
@@ -154,6 +156,22 @@ def test_open_sessions_by_minute(spark):
     assert len(got) == snaps.minute_start.nunique()
 
 
+def test_long_messages_are_stored_in_small_groups(spark, tmp_path):
+    # Made-up clicks of one visitor within a session; each snapshot repeats all events before it.
+    events = spark.range(30_000).select(
+        F.lit("v").alias("user_id"), (F.col("id") * 100).alias("arrival_ms"), (F.col("id") * 100).alias("ts_ms"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.sha2(F.col("id").cast("string"), 256).alias("event_type"),
+    )
+    sent = jobs.tick_feed(events)
+    plan = sent._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("collect_list")
+    assert "Join" not in plan[: plan.index("collect_list")]
+    sent.coalesce(1).write.options(**store.LARGE_VALUES).parquet(str(tmp_path / "feed"))
+    (part,) = (tmp_path / "feed").glob("*.parquet")
+    stored = pq.ParquetFile(part).metadata
+    assert stored.num_rows == 80 and max(stored.row_group(i).total_byte_size for i in range(stored.num_row_groups)) < 40_000_000
+
+
 def test_second_start_goes_on_from_the_first_commit(spark, tmp_path):
     base, commits = data_dir("sf0.001"), str(tmp_path / "offsets")
     assert messages.resume_from_committed(spark, base, "sessionizer-old", commit_dir=commits).count() > 0
