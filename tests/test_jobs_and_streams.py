@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of
+from sessionflow.functions.wire import session_fields
 from sessionflow.operators import decode
 from sessionflow.plans import feed, jobs, messages, ticks, visitors
 from sessionflow.sources import store
@@ -172,6 +173,18 @@ def test_long_messages_are_stored_in_small_groups(spark, tmp_path):
     assert stored.num_rows == 80 and max(stored.row_group(i).total_byte_size for i in range(stored.num_row_groups)) < 40_000_000
 
 
+def test_messages_say_what_was_sent(spark):
+    # Made-up visitor ids that look like parts of a message.
+    ids = ['a"b\\', ',"eventType":"BUTTON_CLICK"}', '{"timestamp":1', 'ü]}', '","lastEventTimestamp":7']
+    rows = [(u, i, 5 * i, 0, 10 * n + i, "BUTTON_CLICK" if i else None) for n, u in enumerate(ids) for i in range(3)]
+    events = spark.createDataFrame(rows, "user_id string, arrival_ms long, ts_ms long, partition int, offset long, event_type string")
+    sent = jobs.tick_feed(events)
+    names = ["session_id", "user_id", "status", "event_count", "last_event_ms"]
+    fields = session_fields(F.col("value"))
+    assert _same(sent.select(*[fields[c].alias(c) for c in names]), sent.select(*names))
+    assert {r[0] for r in sent.select(fields["click_count"]).collect()} == {2}
+
+
 def test_second_start_goes_on_from_the_first_commit(spark, tmp_path):
     base, commits = data_dir("sf0.001"), str(tmp_path / "offsets")
     assert messages.resume_from_committed(spark, base, "sessionizer-old", commit_dir=commits).count() > 0
