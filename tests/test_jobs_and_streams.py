@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of
 from sessionflow.functions.wire import session_fields
-from sessionflow.operators import decode
+from sessionflow.operators import decode, gap, tick
 from sessionflow.plans import feed, jobs, messages, ticks, visitors
 from sessionflow.sources import store
 from sessionflow.streaming import jobs as streams
 from sessionflow.streaming.ordering import in_order
 from sessionflow.streaming.processor import END_OF_INPUT_MS, TickSessionizer
-from sessionflow.streaming.spread import SpreadSessionizer
+from sessionflow.streaming.spread import SpreadSessionizer, closed_rows, snapshot_rows
 
 
 def _same(a, b):
@@ -185,6 +185,20 @@ def test_messages_say_what_was_sent(spark):
     assert {r[0] for r in sent.select(fields["click_count"]).collect()} == {2}
 
 
+def test_sessions_are_counted_on_over_batches(spark, tmp_path):
+    # Made-up events: sessions that close within a batch, between batches and in one without events.
+    rows = [(i, at * 60_000, None, u, None) for i, (at, u) in enumerate([(0, "a"), (1, "b"), (50, "a"), (70, "a"), (120, "b"), (121, "a"), (300, "b")])]
+    archive = spark.createDataFrame(rows, "seq long, arrival_ms long, ts_ms long, user_id string, event_type string")
+    for publish, batch in ((snapshot_rows, lambda a: tick.snapshots(a).drop("k")), (closed_rows, ticks.closed_of)):
+        job = SpreadSessionizer(str(tmp_path / publish.__name__), order=("seq",), publish=publish)
+        for n, (low, high) in enumerate([(0, 2), (2, 3), (3, 6), (6, 7)]):
+            job.take_events(archive.where(F.col("seq").between(low, high - 1)), n)
+        job.take_events(archive.limit(1).withColumns({"user_id": F.lit(None).cast("string"), "arrival_ms": F.lit(END_OF_INPUT_MS + 1)}), n + 1)
+        got = spark.read.parquet(str(tmp_path / publish.__name__ / "feed"))
+        want = batch(tick.assign_ticks(gap.with_event_time(archive)))
+        assert _same(got.select(*want.columns), want)
+
+
 def test_second_start_goes_on_from_the_first_commit(spark, tmp_path):
     base, commits = data_dir("sf0.001"), str(tmp_path / "offsets")
     assert messages.resume_from_committed(spark, base, "sessionizer-old", commit_dir=commits).count() > 0
