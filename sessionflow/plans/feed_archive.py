@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from sessionflow.config import run_dir
 from sessionflow.functions.plan import computed_once
 from sessionflow.functions.sizing import broadcast_if_small
-from sessionflow.functions.timeunits import DAY_MS
+from sessionflow.functions.timeunits import DAY_MS, floor_div
 from sessionflow.functions.wire import event_json, session_message
 from sessionflow.operators import feed
-from sessionflow.plans.jobs import days
 from sessionflow.sources import store
 from sessionflow.sources.revisions import KeyedTable
-from sessionflow.sources.tables import read_table
+from sessionflow.sources.tables import MESSAGE_SCHEMA, read_table
 
 _PLACE = ["partition", "offset", "emitted_ms", "key"]
 _EVENTS = "session_id STRING, position INT, json STRING, mark_a BIGINT, mark_b BIGINT, day INT"
@@ -84,6 +83,13 @@ class FeedArchive:
         e = e.withColumns({"mark_a": F.bit_xor("own_a").over(so_far), "mark_b": F.bit_xor("own_b").over(so_far)})
         return e.where(F.col("position") > F.coalesce("stored", F.lit(0)))
 
+    def _extending(self, regular: DataFrame, heads: DataFrame) -> DataFrame:
+        """Places of the messages by which stored sessions may grow: the longest of a new session, each different longer one of a known session."""
+        further = regular.join(broadcast_if_small(heads), "session_id", "left").where(F.col("event_count") > F.coalesce("stored", F.lit(0)))
+        size = F.struct("event_count", *_MARKS)
+        apart = F.when(F.col("stored").isNotNull(), size).alias("apart")
+        return further.groupBy("session_id", apart).agg(F.max_by(F.struct("partition", "offset"), size).alias("p")).select("p.*")
+
     def add(self, messages: DataFrame, day: int) -> None:
         """Archive the messages of one day, a number of days since 1970. A day that is complete stays as it is."""
         own = f"day={day}"
@@ -91,13 +97,16 @@ class FeedArchive:
             return
         parsed = _parsed(messages)
         light = store.written(
-            parsed.select(*_PLACE, "regular", *[F.when(F.col("regular"), F.col(c)).alias(c) for c in ("session_id", "status", "last_event_ms", "event_count", *_MARKS)]),
+            parsed.select(*_PLACE, "regular", F.when(~F.col("regular"), F.col("value")).alias("value"), *[F.when(F.col("regular"), F.col(c)).alias(c) for c in ("session_id", "status", "last_event_ms", "event_count", *_MARKS)]),
             f"{self.path}/parsed/{own}",
         )
-        regular = light.where("regular").drop("regular")
+        regular = light.where("regular").drop("regular", "value")
         heads = self.heads.rows(regular.select("session_id").distinct(), before=str(day))
         heads = store.written(heads, f"{self.path}/known_heads/{own}")
-        new = store.written(self._new_events(parsed, heads), f"{self.path}/new_events/{own}")
+        # Only messages that may add events are parsed again, for their event lists.
+        extending = broadcast_if_small(store.written(self._extending(regular, heads), f"{self.path}/extending/{own}"))
+        longer = _parsed(messages.join(extending, ["partition", "offset"], "left_semi"))
+        new = store.written(self._new_events(longer, heads), f"{self.path}/new_events/{own}")
         new.select("session_id", "position", "json", *_MARKS).write.mode("overwrite").parquet(f"{self.path}/events/{own}")
         if not self.heads.has_run(str(day)):
             last = new.groupBy("session_id").agg(F.max_by(F.struct("position", *_MARKS), "position").alias("l"), F.first("since").alias("since"))
@@ -113,7 +122,7 @@ class FeedArchive:
         keys = ["session_id", "event_count", *_MARKS]
         apart = regular.where("event_count > 0").join(known, keys, "left_anti").select("partition", "offset")
         apart = broadcast_if_small(store.written(apart, f"{self.path}/apart/{own}"))
-        whole = parsed.where(~F.col("regular")).select(*_PLACE, "value").unionByName(
+        whole = light.where(~F.col("regular")).select(*_PLACE, "value").unionByName(
             messages.withColumn("emitted_ms", F.unix_millis("timestamp")).join(apart, ["partition", "offset"], "left_semi").select(*_PLACE, "value")
         )
         whole.write.mode("overwrite").parquet(f"{self.path}/whole/{own}")
@@ -133,9 +142,12 @@ class FeedArchive:
 
 def archive_session_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the feed one UTC date at a time, and give back all messages from the archive alone."""
-    archive = FeedArchive(spark, f"{out_dir or run_dir(spark, 'archive_session_feed')}/archive")
+    run = run_dir(spark, "archive_session_feed")
+    archive = FeedArchive(spark, f"{out_dir or run}/archive")
+    # A topic's files may each hold all dates, so it is cut by date once and each date then reads only its own messages.
     topic = read_table(spark, base_dir, "session_feed")
-    for start, end in days(topic, F.unix_millis("timestamp")):
-        own = (F.col("timestamp") >= F.timestamp_millis(F.lit(start))) & (F.col("timestamp") < F.timestamp_millis(F.lit(end)))
-        archive.add(topic.where(own), start // DAY_MS)
+    topic.withColumn("day", floor_div(F.unix_millis("timestamp"), DAY_MS).cast("int")).write.partitionBy("day").parquet(f"{run}/topic")
+    days = spark.read.schema("day INT").parquet(f"{run}/topic").distinct().collect()
+    for day in sorted(r.day for r in days):
+        archive.add(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{run}/topic/day={day}"), day)
     return archive.messages()

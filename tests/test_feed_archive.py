@@ -44,3 +44,19 @@ def test_sessions_go_on_over_days_and_odd_messages_stay_whole(spark, tmp_path):
     whole = {bytes(r.value) for r in spark.read.parquet(str(tmp_path / "whole")).where("value IS NOT NULL").collect()}
     assert {r.session_id: r["count"] for r in stored} == {"s": 4, "t": 1}
     assert whole == {b"", b"{", b"\xff", days[1][2], days[1][3], days[2][1]}
+
+
+def test_each_date_reads_only_its_own_messages(spark, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(FeedArchive, "add", lambda self, messages, day: read.append(set(messages.inputFiles())))
+    archive_session_feed(spark, data_dir("sf0.001"), str(tmp_path))
+    assert len(read) > 1 and sum(map(len, read)) == len(set().union(*read))
+
+
+def test_messages_are_parsed_again_only_if_they_may_add_events(spark, tmp_path):
+    # Made-up places and event lists, the latter known by their marks: session "old" has two stored events, "new" none.
+    schema = "partition int, offset long, session_id string, event_count int, mark_a long, mark_b long"
+    rows = [(0, 0, "new", 1, 1, 1), (0, 1, "new", 2, 2, 2), (0, 2, "old", 2, 3, 3), (0, 3, "old", 3, 4, 4), (0, 4, "old", 4, 5, 5)]
+    heads = spark.createDataFrame([("old", 2, 3, 3, 0)], "session_id string, stored int, head_a long, head_b long, since int")
+    found = FeedArchive(spark, str(tmp_path))._extending(spark.createDataFrame(rows, schema), heads)
+    assert sorted(r.offset for r in found.collect()) == [1, 3, 4]
