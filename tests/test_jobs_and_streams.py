@@ -273,3 +273,12 @@ def test_one_visitors_rows_are_never_held_as_one_frame():
     assert list(job.handleInputRows(("v",), frames(), None)) == []
     saved = job.header.update.call_args[0][0]
     assert "0a" in saved and 80 in saved and most <= 3
+
+
+def test_events_of_sessions_that_stay_open_are_not_gathered(spark, monkeypatch):
+    rows = [("done", 1, 0, 1, 5, 1, 5, "PAGE_VIEW", 0), ("open", 1, 0, 90, 6, 2, 6, "PAGE_VIEW", 0)]
+    schema = "user_id string, session_no int, a0 long, k_close long, arrival_ms long, seq long, ts_ms long, event_type string, earlier int"
+    gathered = []
+    monkeypatch.setattr("sessionflow.streaming.spread.closed_of", lambda placed: gathered.append(placed) or ticks.closed_of(placed))
+    assert [r.user_id for r in closed_rows(spark.createDataFrame(rows, schema), 0, 60_000).collect()] == ["done"]
+    assert [r.user_id for r in gathered[0].collect()] == ["done"]
