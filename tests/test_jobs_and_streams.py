@@ -1,5 +1,6 @@
 """Jobs that write tables, and streaming jobs against their batch forms."""
 
+import json
 import random
 import time
 import weakref
@@ -173,6 +174,23 @@ def test_long_messages_are_stored_in_small_groups(spark, tmp_path):
     assert stored.num_rows == 80 and max(stored.row_group(i).total_byte_size for i in range(stored.num_row_groups)) < 40_000_000
 
 
+def test_long_session_is_written_by_several_tasks(spark):
+    # Made-up clicks: one visitor whose session lasts for hours and has an event dated two months ahead, and some short sessions.
+    rows = [("long" if i % 9 else f"u{i}", i * 20_000, i * 20_000 + (5_000_000_000 if i == 700 else 0), i % 3, i, None) for i in range(900)]
+    events = spark.createDataFrame(rows, "user_id string, arrival_ms long, ts_ms long, partition int, offset long, event_type string")
+    placed = tick.assign_ticks(events, order=jobs.RAW_ORDER)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would else be put together
+    sent = jobs.feed_of(placed, part_events=50).withColumn("task", F.spark_partition_id()).where("user_id = 'long' AND tick_ms < 20000000").toPandas()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sent.task.nunique() > 2
+    mine = [r for r in rows if r[0] == "long"]
+    for tick_ms, value in zip(sent.tick_ms, sent.value):
+        want = [{"timestamp": r[2], "userId": "long", "eventType": None} for r in mine if r[1] < tick_ms]
+        assert json.loads(value)["events"] == want
+    assert sorted(sent.tick_ms) == list(range(mine[0][1] + 60_000, 20_000_000, 60_000))
+    assert jobs.feed_of(placed, part_events=50).where("user_id = 'long'").count() == tick.snapshots(placed).where("user_id = 'long'").count() > tick.TICK_BLOCK
+
+
 def test_messages_say_what_was_sent(spark):
     # Made-up visitor ids that look like parts of a message.
     ids = ['a"b\\', ',"eventType":"BUTTON_CLICK"}', '{"timestamp":1', 'ü]}', '","lastEventTimestamp":7']
